@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.responses import site_outcome
-from tidewater.functions.values import is_decimal_text, month_start, parse_number
+from tidewater.functions.values import month_start, parse_number
 from tidewater.models import regressors as R
 from tidewater.models.tuning import best_params, cross_validate, cv_results, param_grid
 from tidewater.operators import audit as A
@@ -23,7 +23,7 @@ from tidewater.operators.metrics import regression_metrics
 from tidewater.operators.reshape import collect_lists
 from tidewater.plans import methods as M
 from tidewater.plans import presets as P
-from tidewater.plans.samples import filter_results, prepare_samples, unbounded_samples
+from tidewater.plans.samples import filter_results, prepare_samples, quarantine_reason, unbounded_samples
 from tidewater.session import job_folder
 from tidewater.sources import csv as CSV
 from tidewater.sources import exports as X
@@ -113,20 +113,6 @@ def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return CSV.read_csv(spark, path, results.schema)
 
 
-def quarantine_reason():
-    """The first reason a raw result cannot feed the sample build, or NULL."""
-    value = F.col(VALUE)
-    readable = is_decimal_text(value) | ((F.col(NAME) == "pH") & value.isin(list(P.PH_WORDS)))
-    return (
-        F.when(F.col(DATE).isNull(), "no_date")
-        .when(F.col(SITE).isNull(), "no_site")
-        .when(~F.coalesce(F.col(EVENT).isin(list(P.KEPT_EVENTS)), F.lit(False)), "bad_event")
-        .when(~F.coalesce(F.col(RAW_UNIT).isin(list(P.KEPT_UNITS)), F.lit(False)), "bad_unit")
-        .when(value.isNull(), "no_value")
-        .when(~F.coalesce(readable, F.lit(False)), "unreadable")
-    )
-
-
 def quarantine_bad_results(spark: SparkSession, folder: str) -> DataFrame:
     """Tag every raw result with the first reason it fails; write accepted and quarantined rows."""
     tagged = _results(spark, folder).withColumn("reason", quarantine_reason())

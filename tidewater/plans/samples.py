@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.values import parse_number, recode
+from tidewater.functions.values import is_decimal_text, parse_number, recode
 from tidewater.operators.clean import keep_ranges, keep_values, rename_columns, require
 from tidewater.operators.reshape import pivot_first
 from tidewater.plans import presets as P
@@ -69,3 +69,17 @@ def prepare_samples(results: DataFrame, preset: P.Preset = P.STATE_MEAN) -> Data
 def unbounded_samples(results: DataFrame, preset: P.Preset = P.STATE_MEAN) -> DataFrame:
     """Samples after parsing but before any bound or label filter."""
     return read_samples(pivot_samples(filter_results(results)), preset)
+
+
+def quarantine_reason():
+    """The first reason a raw result cannot feed the sample build, or NULL."""
+    value = F.col(VALUE)
+    readable = is_decimal_text(value) | ((F.col(NAME) == "pH") & value.isin(list(P.PH_WORDS)))
+    return (
+        F.when(F.col(DATE).isNull(), "no_date")
+        .when(F.col(SITE).isNull(), "no_site")
+        .when(~F.coalesce(F.col(EVENT).isin(list(P.KEPT_EVENTS)), F.lit(False)), "bad_event")
+        .when(~F.coalesce(F.col(RAW_UNIT).isin(list(P.KEPT_UNITS)), F.lit(False)), "bad_unit")
+        .when(value.isNull(), "no_value")
+        .when(~F.coalesce(readable, F.lit(False)), "unreadable")
+    )
