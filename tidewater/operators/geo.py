@@ -77,14 +77,16 @@ def site_states(sites: DataFrame, locations: DataFrame, states: DataFrame) -> Da
     return located.join(geo, ["lat", "lon"], "left").select(SITE, "lon", "lat", "State")
 
 
-def attach_state(samples: DataFrame, locations: DataFrame, states: DataFrame) -> DataFrame:
+def attach_state(samples: DataFrame, locations: DataFrame, states: DataFrame,
+                 max_broadcast_sites: int = 2_000_000) -> DataFrame:
     """Add ``State`` to every sample; the row count is unchanged and unknown is NULL.
 
     The per-site table is built from the distinct sample sites and joined back on the
-    site. It is much smaller than the samples; AQE picks a broadcast when its runtime
-    size allows, and otherwise splits the partition of a very large site.
+    site. Up to ``max_broadcast_sites`` sites it is broadcast, so the samples are not
+    shuffled and a site holding a large share of them costs nothing extra; beyond that
+    it is a shuffle join, where AQE splits the partition of a very large site.
     """
-    per_site = site_states(samples, locations, states).select(SITE, "State")
+    per_site = sized_broadcast(site_states(samples, locations, states).select(SITE, "State"), max_broadcast_sites)
     return samples.join(per_site, SITE, "left")
 
 

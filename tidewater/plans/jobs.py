@@ -8,6 +8,8 @@ folder (``spark.checkpoint.dir``) and return what was written, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -206,11 +208,30 @@ def geocode_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
     return G.geocode_lookup_keys(_locations(spark, folder), read_table(spark, folder, "geocode_lookups"))
 
 
+def _run_folder(spark: SparkSession, job: str, folder: str) -> str:
+    """A fresh folder for one run of ``job``, so concurrent readers of a previous run are safe."""
+    return f"{job_folder(spark, job, folder)}/run-{uuid.uuid4().hex[:12]}"
+
+
 def _state_samples(spark: SparkSession, folder: str) -> DataFrame:
-    return M.state_samples(_results(spark, folder), read_table(spark, folder, "site_lookups"),
+    """Clean state-mean samples (written once) with the State of their site."""
+    clean = M.materialize(spark, prepare_samples(_results(spark, folder), P.STATE_MEAN),
+                          f"{_run_folder(spark, 'clean_samples', folder)}/state_mean")
+    return M.state_samples(clean, read_table(spark, folder, "site_lookups"),
                            read_table(spark, folder, "geocode_lookups"))
 
 
+def _split_samples(spark: SparkSession, folder: str, preset: P.Preset, run: str | None = None) -> DataFrame:
+    """The preset's clean samples with State and split, written under a run folder."""
+    state = preset.imputation == "state"
+    return M.split_model_samples(
+        spark, _results(spark, folder),
+        read_table(spark, folder, "site_lookups") if state else None,
+        read_table(spark, folder, "geocode_lookups") if state else None,
+        preset, run or _run_folder(spark, f"samples_{preset.name}", folder),
+    )
+
+
 def unresolved_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Sample sites whose State cannot be found, the failing step and their sample count."""
     samples = prepare_samples(_results(spark, folder), P.STATE_MEAN)
@@ -437,12 +458,9 @@ def approx_median_ph_by_state(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _model_inputs(spark: SparkSession, folder: str, preset: P.Preset) -> DataFrame:
-    """The preset's model table, written once per run to the job folder and cached."""
-    site_lookups = read_table(spark, folder, "site_lookups") if preset.imputation == "state" else None
-    geocode_lookups = read_table(spark, folder, "geocode_lookups") if preset.imputation == "state" else None
-    table = M.model_table(_results(spark, folder), site_lookups, geocode_lookups, preset)
-    path = f"{job_folder(spark, 'model_inputs', folder)}/{preset.name}"
-    return M.materialize(spark, table, path)
+    """The preset's model table, written once per run and cached for the fitting loops."""
+    run = _run_folder(spark, f"model_inputs_{preset.name}", folder)
+    return M.model_table(spark, _split_samples(spark, folder, preset, run), preset, run)
 
 
 SCALED_COLUMNS = [*KEYS, "split", "temperature_scaled", "conductance_scaled", "oxygen_scaled",
@@ -451,20 +469,19 @@ SCALED_COLUMNS = [*KEYS, "split", "temperature_scaled", "conductance_scaled", "o
 
 def scale_features_train(spark: SparkSession, folder: str) -> DataFrame:
     """Global-mean samples standardised with training-split statistics."""
-    samples = M.split_samples(prepare_samples(_results(spark, folder), P.GLOBAL_MEAN))
-    imputed = M.impute(samples.withColumn("State", F.lit(None).cast("string")), P.GLOBAL_MEAN)
+    imputed = M.impute(_split_samples(spark, folder, P.GLOBAL_MEAN), P.GLOBAL_MEAN)
     return M.scale(imputed, P.GLOBAL_MEAN).select(*SCALED_COLUMNS)
 
 
 def scale_features_per_split(spark: SparkSession, folder: str) -> DataFrame:
     """State-mean samples standardised within each split by its own statistics."""
-    imputed = M.impute(M.split_samples(_state_samples(spark, folder)), P.STATE_MEAN)
+    imputed = M.impute(_split_samples(spark, folder, P.STATE_MEAN), P.STATE_MEAN)
     return M.scale(imputed, P.STATE_MEAN).select(*SCALED_COLUMNS)
 
 
 def baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The constant training-mean pH predictor scored on each split."""
-    imputed = M.impute(M.split_samples(_state_samples(spark, folder)), P.STATE_MEAN)
+    imputed = M.impute(_split_samples(spark, folder, P.STATE_MEAN), P.STATE_MEAN)
     train_mean = imputed.filter(F.col("split") == "train").agg(F.avg(F.col("pH").cast("double")).alias(R.PREDICTION))
     scored = imputed.crossJoin(F.broadcast(train_mean))
     return regression_metrics(scored, "pH", R.PREDICTION, by=["split"]).select("split", "samples", "RMSE", "R2")
@@ -473,6 +490,7 @@ def baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def _held_out_predictions(spark: SparkSession, folder: str, estimator) -> DataFrame:
     table = _model_inputs(spark, folder, P.STATE_MEAN)
     model = estimator.fit(table.filter(F.col("split") == "train"))
+    table.unpersist()
     held_out = table.filter(F.col("split").isin("validation", "test"))
     return model.transform(held_out).select(*KEYS, "split", "pH", R.PREDICTION)
 
@@ -496,6 +514,7 @@ def _comparison(spark: SparkSession, folder: str, preset: P.Preset, method: int
     table = _model_inputs(spark, folder, preset)
     split_of = {name: "validation" for name in P.MODEL_LABELS}
     report, _ = M.compare(spark, table, split_of, method)
+    table.unpersist()
     return report
 
 
@@ -558,22 +577,27 @@ def final_tree_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return M.read_final(spark, _state_mean_outputs(spark, folder))
 
 
-def score_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """Every sample scored with the saved tuned tree, reloaded from storage (written)."""
+def _scored_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state-mean sample scored with the saved tuned tree (reloaded), with its State."""
     out = _state_mean_outputs(spark, folder)
     model = M.load_tree(out.model)
     table = _model_inputs(spark, folder, P.STATE_MEAN)
-    scored = model.transform(table).select(*KEYS, "split", "pH", R.PREDICTION)
-    return _written(spark, scored, f"{job_folder(spark, 'score_samples', folder)}/predictions")
+    scored = model.transform(table).select(*KEYS, "split", "State", "pH", R.PREDICTION)
+    written = _written(spark, scored, f"{_run_folder(spark, 'score_samples', folder)}/predictions")
+    table.unpersist()
+    return written
+
+
+def score_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sample scored with the saved tuned tree, reloaded from storage (written)."""
+    return _scored_samples(spark, folder).select(*KEYS, "split", "pH", R.PREDICTION)
 
 
 def state_model_errors(spark: SparkSession, folder: str) -> DataFrame:
     """The tuned tree's test error per State: samples, RMSE and mean signed error."""
-    scored = score_samples(spark, folder).filter(F.col("split") == "test")
-    states = _model_inputs(spark, folder, P.STATE_MEAN).select(*KEYS, "State")
-    joined = scored.join(states, KEYS, "left")
+    scored = _scored_samples(spark, folder).filter(F.col("split") == "test")
     err = F.col(R.PREDICTION) - F.col("pH").cast("double")
-    return joined.groupBy("State").agg(
+    return scored.groupBy("State").agg(
         F.count(F.lit(1)).alias("samples"), F.sqrt(F.avg(err * err)).alias("RMSE"), F.avg(err).alias("mean_error")
     )
 
@@ -584,4 +608,5 @@ def tune_boosting_cv(spark: SparkSession, folder: str) -> DataFrame:
     estimator = R.boosted(P.LABEL)
     grid = param_grid(estimator, {"maxDepth": [3, 4, 5, 6], "maxIter": [10, 20, 40]})
     cv_model = cross_validate(table.filter(F.col("split") == "train"), estimator, grid, P.LABEL, "fold", 3, 4)
+    table.unpersist()
     return cv_results(spark, cv_model, ["maxDepth", "maxIter"])

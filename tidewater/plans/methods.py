@@ -33,11 +33,9 @@ SCALED = {f: f"{f}_scaled" for f in P.FEATURES}
 KEYS = list(P.KEYS)
 
 
-def state_samples(results: DataFrame, site_lookups: DataFrame, geocode_lookups: DataFrame,
-                  preset: P.Preset = P.STATE_MEAN) -> DataFrame:
+def state_samples(samples: DataFrame, site_lookups: DataFrame, geocode_lookups: DataFrame) -> DataFrame:
     """Clean samples with the State of their site (NULL when it cannot be found)."""
-    return attach_state(prepare_samples(results, preset), resolve_site_locations(site_lookups),
-                        geocode_states(geocode_lookups))
+    return attach_state(samples, resolve_site_locations(site_lookups), geocode_states(geocode_lookups))
 
 
 def split_samples(samples: DataFrame) -> DataFrame:
@@ -62,22 +60,38 @@ def scale(imputed: DataFrame, preset: P.Preset) -> DataFrame:
     return imputed.withColumns({out: F.col(c).cast("double") for c, out in SCALED.items()})
 
 
-def model_table(results: DataFrame, site_lookups: DataFrame | None, geocode_lookups: DataFrame | None,
-                preset: P.Preset) -> DataFrame:
-    """Samples of ``preset``, split, imputed and scaled, with the ``features`` vector."""
+def materialize(spark: SparkSession, df: DataFrame, path: str, cache: bool = False) -> DataFrame:
+    """Write ``df`` to ``path`` and return it read back (lineage cut here), cached if asked."""
+    df.write.mode("overwrite").parquet(path)
+    out = spark.read.parquet(path)
+    return out.persist(StorageLevel.MEMORY_AND_DISK) if cache else out
+
+
+def split_model_samples(spark: SparkSession, results: DataFrame, site_lookups: DataFrame | None,
+                        geocode_lookups: DataFrame | None, preset: P.Preset, folder: str) -> DataFrame:
+    """The preset's clean samples with State and split, written under ``folder``.
+
+    The clean samples are written first: they are read again to find the distinct
+    sites, to join the States back, and by every statistic of the imputation and the
+    scaling, and re-running the pivot over the raw results for each would cost a full
+    shuffle of the results every time.
+    """
+    samples = materialize(spark, prepare_samples(results, preset), f"{folder}/clean_samples")
     if preset.imputation == "state":
-        samples = state_samples(results, site_lookups, geocode_lookups, preset)
+        samples = state_samples(samples, site_lookups, geocode_lookups)
     else:
-        samples = prepare_samples(results, preset).withColumn("State", F.lit(None).cast("string"))
-    prepared = scale(impute(split_samples(samples), preset), preset)
-    prepared = assign_folds(prepared, KEYS, folds=3, seed=P.SPLIT_SEED)
-    return assemble(prepared, list(SCALED.values()))
+        samples = samples.withColumn("State", F.lit(None).cast("string"))
+    return materialize(spark, split_samples(samples), f"{folder}/split_samples")
 
 
-def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and return it read back and cached (lineage cut here)."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
+def model_table(spark: SparkSession, samples: DataFrame, preset: P.Preset, folder: str) -> DataFrame:
+    """Samples imputed and scaled as the preset says, with folds and the ``features`` vector.
+
+    Written under ``folder`` and cached, since every model fit and fold reads it.
+    """
+    prepared = scale(impute(samples, preset), preset)
+    prepared = assign_folds(prepared, KEYS, folds=3, seed=P.SPLIT_SEED)
+    return materialize(spark, assemble(prepared, list(SCALED.values())), f"{folder}/model_table", cache=True)
 
 
 @dataclass
