@@ -1,7 +1,8 @@
 """Standardisation of features: (x - mean) / sample standard deviation.
 
 Statistics are one row per fitting group (the training split, or each split), joined
-back as a broadcast; a feature with zero spread scales to 0, as MLlib's scaler does.
+back as a broadcast; a feature with zero spread (or a single row) scales to 0, as
+MLlib's scaler does.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ def _stats(df: DataFrame, cols: Mapping[str, str], by: str | None) -> DataFrame:
 
 def _scaled(c: str) -> F.Column:
     x, m, s = F.col(c).cast("double"), F.col(f"_m_{c}"), F.col(f"_s_{c}")
-    return F.when(s == 0, F.lit(0.0)).otherwise((x - m) / s)
+    return F.when(x.isNull(), F.lit(None)).when(s.isNull() | (s == 0), F.lit(0.0)).otherwise((x - m) / s)
 
 
 def standardize_by(df: DataFrame, cols: Mapping[str, str], fit_filter) -> DataFrame:

@@ -259,6 +259,11 @@ def collect_sample_lists(spark: SparkSession, folder: str) -> DataFrame:
                          order_by=[RESULT_ID, LOADED])
 
 
+def clean_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean state-mean samples: one row per site and day with the four measures and storm flag."""
+    return prepare_samples(_results(spark, folder), P.STATE_MEAN)
+
+
 def split_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean sample with its reproducible train / validation / test split."""
     samples = prepare_samples(_results(spark, folder), P.STATE_MEAN)

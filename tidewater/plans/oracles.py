@@ -394,7 +394,11 @@ SELECT split, count(*) AS samples, sqrt(avg(power(CAST(pH AS DOUBLE) - p, 2))) A
        ELSE 1 - avg(power(CAST(pH AS DOUBLE) - p, 2)) / var_pop(CAST(pH AS DOUBLE)) END AS R2
 FROM imputed CROSS JOIN p GROUP BY split"""
 
+CLEAN_SAMPLES_SQL = f"""{SAMPLES_WITH}
+SELECT ActivityStartDate, MonitoringLocationIdentifier, temperature, conductance, oxygen, storm, pH FROM samples"""
+
 ORACLES = {
+    "clean_samples": CLEAN_SAMPLES_SQL,
     "unit_counts": UNIT_COUNTS_SQL,
     "junk_value_report": JUNK_VALUE_REPORT_SQL,
     "characteristic_name_variants": CHARACTERISTIC_NAME_VARIANTS_SQL,
