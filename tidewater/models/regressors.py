@@ -6,6 +6,9 @@ Every estimator gets a fixed seed, so a rerun fits the same model.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 
 from pyspark.ml import Model
 from pyspark.ml.feature import VectorAssembler
@@ -62,6 +65,22 @@ def default_estimators(label: str, features: str = "features") -> dict:
     }
 
 
+def fit_all(estimators: dict, train: DataFrame, parallelism: int = 4) -> dict:
+    """Fit several estimators on the same (cached) table at once; label -> fitted model.
+
+    Each fit is a series of distributed jobs; submitting them from a few threads keeps
+    the executors busy between the short stages of each fit.
+    """
+    labels = list(estimators)
+
+    def fit(label):
+        return estimators[label].fit(train)
+
+    with ThreadPool(max(1, min(parallelism, len(labels)))) as pool:
+        models = pool.map(inheritable_thread_target(fit), labels)
+    return dict(zip(labels, models))
+
+
 def predict(model: Model, df: DataFrame) -> DataFrame:
     """Score ``df``, adding the prediction column."""
     return model.transform(df)

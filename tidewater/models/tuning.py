@@ -25,9 +25,20 @@ def param_grid(estimator, axes: Mapping[str, Sequence]) -> list:
     return builder.build()
 
 
+def fit_parallelism(spark: SparkSession, cap: int = 8) -> int:
+    """How many grid points to fit at once: the session's parallelism, at most ``cap``.
+
+    Each fit is itself a distributed job; running a few at once keeps the executors busy
+    between the short stages of small fits without flooding the scheduler.
+    """
+    return max(1, min(cap, spark.sparkContext.defaultParallelism))
+
+
 def cross_validate(train: DataFrame, estimator, grid: list, label: str, fold_col: str = "fold",
-                   folds: int = 3, parallelism: int = 4) -> CrossValidatorModel:
+                   folds: int = 3, parallelism: int | None = None) -> CrossValidatorModel:
     """Fit every grid point on each fold's complement and average the fold RMSEs."""
+    if parallelism is None:
+        parallelism = fit_parallelism(train.sparkSession)
     evaluator = RegressionEvaluator(predictionCol=PREDICTION, labelCol=label, metricName="rmse")
     cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
                         numFolds=folds, foldCol=fold_col, parallelism=parallelism)

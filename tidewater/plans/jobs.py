@@ -612,6 +612,6 @@ def tune_boosting_cv(spark: SparkSession, folder: str) -> DataFrame:
     table = _model_inputs(spark, folder, P.STATE_MEAN)
     estimator = R.boosted(P.LABEL)
     grid = param_grid(estimator, {"maxDepth": [3, 4, 5, 6], "maxIter": [10, 20, 40]})
-    cv_model = cross_validate(table.filter(F.col("split") == "train"), estimator, grid, P.LABEL, "fold", 3, 4)
+    cv_model = cross_validate(table.filter(F.col("split") == "train"), estimator, grid, P.LABEL, "fold", 3)
     table.unpersist()
     return cv_results(spark, cv_model, ["maxDepth", "maxIter"])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.models.regressors import (PREDICTION, assemble, default_estimators, linear_coefficients,
+from tidewater.models.regressors import (PREDICTION, assemble, default_estimators, fit_all, linear_coefficients,
                                          tree)
 from tidewater.models.tuning import best_params, cross_validate, cv_results, param_grid
 from tidewater.operators.geo import attach_state, geocode_states, resolve_site_locations
@@ -136,14 +136,13 @@ def compare(spark: SparkSession, table: DataFrame, split_of: dict, method: int |
     fitted linear model. Only the four metric rows reach the driver.
     """
     train = table.filter(F.col("split") == "train")
-    rows, lin = [], None
-    for order, (name, estimator) in enumerate(default_estimators(label).items()):
-        model = estimator.fit(train)
-        if name == "Ridge Regression":
-            lin = model
+    models = fit_all(default_estimators(label), train)
+    rows = []
+    for order, (name, model) in enumerate(models.items()):
         scored = model.transform(table.filter(F.col("split") == split_of[name]))
         m = regression_metrics(scored, label, PREDICTION).first()
         rows.append((order, name, int(m["samples"]), m["RMSE"], m["R2"]))
+    lin = models["Ridge Regression"]
     report = spark.createDataFrame(rows, "_order int, Model string, samples long, RMSE double, R2 double")
     if method is not None:
         report = report.withColumn("Method", F.lit(method))
@@ -151,7 +150,7 @@ def compare(spark: SparkSession, table: DataFrame, split_of: dict, method: int |
 
 
 def tune_tree(spark: SparkSession, table: DataFrame, max_depths: Sequence[int], min_instances: Sequence[int],
-              label: str = P.LABEL, parallelism: int = 4):
+              label: str = P.LABEL, parallelism: int | None = None):
     """3-fold cross-validation of the tree on train over maxDepth x minInstancesPerNode."""
     estimator = tree(label)
     grid = param_grid(estimator, {"maxDepth": max_depths, "minInstancesPerNode": min_instances})
