@@ -174,3 +174,15 @@ def test_streams_restart_without_loss_or_doubles(spark):
     assert reasons == [(1, ""), (1, ""), (1, ""), (1, ""), (2, "unreadable"), (3, "bad_unit")]
     counts = S.daily_site_counts_stream(spark, landing, os.path.join(base, "c"), os.path.join(base, "c_ck"))
     assert [tuple(r)[2:] for r in counts.collect()] == [(6, 1)]
+
+
+def test_snapshots_take_the_latest_complete_one(spark):
+    from tidewater.sources.snapshots import read_current, write_next
+
+    root = os.path.join(tempfile.mkdtemp(prefix="tidewater-snap-"), "table")
+    assert read_current(spark, root) is None
+    write_next(spark, root, spark.createDataFrame([(1,)], "v int"))
+    write_next(spark, root, spark.createDataFrame([(2,), (3,)], "v int"))
+    # A snapshot stopped before its commit marker is not current.
+    os.makedirs(os.path.join(root, "snapshot=00000009"))
+    assert sorted(r[0] for r in read_current(spark, root).collect()) == [2, 3]

@@ -29,6 +29,7 @@ from tidewater.plans.samples import filter_results, prepare_samples, quarantine_
 from tidewater.session import job_folder
 from tidewater.sources import csv as CSV
 from tidewater.sources import exports as X
+from tidewater.sources.snapshots import read_current, write_next
 from tidewater.sources.tables import (DATE, EVENT, EXPORT, LOADED, NAME, RAW_UNIT, RESULT_ID, SITE,
                                       UNIT, VALUE, read_table)
 
@@ -85,14 +86,17 @@ def deduplicate_results(spark: SparkSession, folder: str) -> DataFrame:
 def latest_result_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Current results: each ResultIdentifier's most recently loaded version.
 
-    The incoming rows are merged into the current table by identifier (a newer load
-    replaces an older one, never the reverse); the merged table is written as the new
-    current table.
+    The incoming rows are merged into the current results table by identifier: a row
+    replaces the stored one only if it was loaded later, so merging the same rows again,
+    or an older version arriving late, changes nothing. The merged table is written as
+    the table's next snapshot.
     """
     incoming = C.rename_columns(_results(spark, folder), {RAW_UNIT: UNIT}).drop(EXPORT)
-    out = job_folder(spark, "latest_result_versions", folder)
-    current = A.latest_versions(incoming, drop=())
-    return _written(spark, current, f"{out}/current", RESULT_COLUMNS[:-1])
+    root = f"{job_folder(spark, 'latest_result_versions', folder)}/current"
+    current = read_current(spark, root)
+    merged = A.latest_versions(incoming, drop=()) if current is None else A.merge_latest(
+        current.select(*incoming.columns), incoming)
+    return write_next(spark, root, merged).select(*RESULT_COLUMNS[:-1])
 
 
 def revision_history(spark: SparkSession, folder: str) -> DataFrame:
