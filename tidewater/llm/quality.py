@@ -26,8 +26,9 @@ RULES = {
     "symbols_per_word": ("n_symbols", "n_words", (0, 0.05), (0, 0.1)),
     "word_length": ("word_chars", "n_words", (3.5, 8), (2.5, 12)),
     "words_with_letters": ("n_letter_words", "n_words", (0.85, 1), (0.7, 1)),
+    "letters": ("n_letters", "word_chars", (0.8, 1), (0.65, 1)),
     "repeated_words": ("n_repeat_words", "n_words", (0, 0.15), (0, 0.3)),
-    "repeated_lines": ("n_dup_lines", "n_lines", (0, 0.15), (0, 0.3)),
+    "repeated_lines": ("n_dup_lines", "n_lines", (0, 0.2), (0, 0.5)),
     "capitals": ("n_capitals", "n_letters", (0, 0.2), (0, 0.5)),
 }
 
