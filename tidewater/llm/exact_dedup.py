@@ -61,6 +61,21 @@ def mark_exact_duplicates(
     )
 
 
+def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", keep: str = "smallest") -> DataFrame:
+    """One document for each distinct text: that with the smallest (or largest) id.
+
+    Texts are shuffled once, with the rest of their rows, whatever the number of copies.
+    Rows without an id go when a copy has one; of rows that repeat an id, any one stays.
+    NULL texts count as empty.
+    """
+    text, known = F.coalesce(F.col(text_column), F.lit("")), F.col(id_column).isNotNull()
+    row = F.struct(*[c for c in docs.columns if c != text_column], F.col(text_column).isNull().alias("_null"))
+    best = F.min_by(row, F.struct(~known, id_column)) if keep == "smallest" else F.max_by(row, F.struct(known, id_column))
+    kept = docs.groupBy(F.md5(text).alias("_hash"), text.alias("_body")).agg(best.alias("_row"))
+    body = F.when(~F.col("_row._null"), F.col("_body")).alias(text_column)
+    return kept.select(*[body if c == text_column else F.col("_row")[c].alias(c) for c in docs.columns])
+
+
 def _equal_texts(rows: DataFrame, keep: str) -> DataFrame:
     """One row per distinct text. Its bytes are part of the key, so a hash alone never groups."""
     choose = {"smallest": F.min, "largest": F.max}[keep]

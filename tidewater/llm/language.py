@@ -135,7 +135,9 @@ def train_language_model(
     qualify. IDF weights come from every text. Without a labelled row there is no model.
     """
     labelled = docs.filter(train_on & F.col(lang_column).isNotNull() & F.col(text_column).isNotNull())
-    sample = labelled.select(text_column, lang_column).orderBy(F.xxhash64(id_column), text_column).limit(max_rows).collect()
+    # The ids are chosen without their texts, so no task sends more than ids to the driver.
+    chosen = labelled.select(id_column).orderBy(F.xxhash64(id_column), id_column).limit(max_rows).distinct()
+    sample = labelled.join(F.broadcast(chosen), id_column).select(text_column, lang_column).limit(max_rows).collect()
     if not sample:
         return None
     return fit_language_model([r[0] for r in sample], [r[1] for r in sample], inverse_document_frequencies(docs, text_column))
