@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str, min_
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the largest id of each group of equal texts."""
-    return exact_dedup.mark_exact_duplicates(docs, keep="largest").filter("kept").select(*docs.columns)
+    return exact_dedup.drop_exact_duplicates(docs, keep="largest")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

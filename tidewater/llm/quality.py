@@ -111,7 +111,7 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.
         in_bad = np.maximum((weight[1] @ bad + 1) / (weight[1] @ voted + 2), in_good)
         chance = [np.prod(np.where(bad, p, np.where(voted, 1 - p, 1)), axis=1) for p in (in_good, in_bad)]
         found = share_good * chance[0] / (share_good * chance[0] + (1 - share_good) * chance[1])
-        if np.abs(found - posterior).max() < 1e-9:
+        if np.abs(found - posterior).max(initial=0) < 1e-9:
             break
         posterior = found
     return posterior
