@@ -92,8 +92,3 @@ def linear_coefficients(spark: SparkSession, model, headers: Sequence[str]) -> D
     names = list(headers) + ["Intercept"]
     schema = ", ".join(f"`{n}` double" for n in names)
     return spark.createDataFrame([tuple(values)], schema)
-
-
-def score_column(df: DataFrame, label: str) -> DataFrame:
-    """The label and the prediction as doubles, ready for :func:`regression_metrics`."""
-    return df.select(F.col(label).cast("double").alias(label), F.col(PREDICTION))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.geometry import bounding_box, contains_point, grid_cell
 from tidewater.functions.responses import (geocode_outcome, geocode_state, site_outcome,
                                            site_point, site_request_key)
-from tidewater.operators.joins import sized_broadcast
+from tidewater.operators.joins import with_known_size
 from tidewater.sources.tables import SITE
 
 
@@ -77,16 +77,15 @@ def site_states(sites: DataFrame, locations: DataFrame, states: DataFrame) -> Da
     return located.join(geo, ["lat", "lon"], "left").select(SITE, "lon", "lat", "State")
 
 
-def attach_state(samples: DataFrame, locations: DataFrame, states: DataFrame,
-                 max_broadcast_sites: int = 2_000_000) -> DataFrame:
+def attach_state(samples: DataFrame, locations: DataFrame, states: DataFrame) -> DataFrame:
     """Add ``State`` to every sample; the row count is unchanged and unknown is NULL.
 
     The per-site table is built from the distinct sample sites and joined back on the
-    site. Up to ``max_broadcast_sites`` sites it is broadcast, so the samples are not
-    shuffled and a site holding a large share of them costs nothing extra; beyond that
-    it is a shuffle join, where AQE splits the partition of a very large site.
+    site. While its bytes are below Spark's threshold it is broadcast, so the samples are
+    not shuffled and a site holding a large share of them costs nothing extra; beyond
+    that it is a shuffle join, where AQE splits the partition of a very large site.
     """
-    per_site = sized_broadcast(site_states(samples, locations, states).select(SITE, "State"), max_broadcast_sites)
+    per_site = with_known_size(site_states(samples, locations, states).select(SITE, "State"))
     return samples.join(per_site, SITE, "left")
 
 
@@ -101,16 +100,15 @@ def region_cells(shapes: DataFrame, cell_size: float) -> DataFrame:
     ).select("region_id", "cx", F.explode("cys").alias("cy"))
 
 
-def shape_states(locations: DataFrame, shapes: DataFrame, cell_size: float = 1.0,
-                 max_broadcast_rows: int = 200_000) -> DataFrame:
+def shape_states(locations: DataFrame, shapes: DataFrame, cell_size: float = 1.0) -> DataFrame:
     """Per located site, the containing region (smallest region_id if several), else NULL.
 
-    Points meet candidate regions on grid cells; the cell index and the boundaries are
-    broadcast after a size check, and a point is then tested against each candidate's
+    Points meet candidate regions on grid cells; small cell indexes and boundaries are
+    broadcast by their size in bytes, and a point is then tested against each candidate's
     rings. Points on a shared edge go to the region east (or north) of it.
     """
-    cells = sized_broadcast(region_cells(shapes, cell_size), max_broadcast_rows)
-    rings = sized_broadcast(shapes.select("region_id", "rings"), max_broadcast_rows)
+    cells = with_known_size(region_cells(shapes, cell_size))
+    rings = shapes.select("region_id", "rings")
     points = locations.select(
         SITE, "lon", "lat",
         grid_cell("lon", cell_size).alias("cx"), grid_cell("lat", cell_size).alias("cy"),
@@ -119,7 +117,7 @@ def shape_states(locations: DataFrame, shapes: DataFrame, cell_size: float = 1.0
     inside = candidates.filter(contains_point("rings", "lon", "lat")).groupBy(SITE).agg(
         F.min("region_id").alias("region_id")
     )
-    names = sized_broadcast(shapes.select("region_id", "state_name"), max_broadcast_rows)
+    names = shapes.select("region_id", "state_name")
     return (
         locations.select(SITE, "lon", "lat")
         .join(inside, SITE, "left")

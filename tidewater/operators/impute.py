@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import sized_broadcast
+from tidewater.operators.joins import with_known_size
 
 
 def means(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -47,8 +47,7 @@ def impute_global_mean(df: DataFrame, cols: Sequence[str], train_filter, missing
     return joined.withColumns(replaced).select(*df.columns)
 
 
-def impute_group_mean(df: DataFrame, cols: Sequence[str], by: str, train_filter, missing: str = "zero",
-                      max_groups: int = 100_000) -> DataFrame:
+def impute_group_mean(df: DataFrame, cols: Sequence[str], by: str, train_filter, missing: str = "zero") -> DataFrame:
     """Replace missing values of ``cols`` with the training mean of the row's group.
 
     Means include the values being replaced (zeros count) and a NULL group is a group of
@@ -56,11 +55,10 @@ def impute_group_mean(df: DataFrame, cols: Sequence[str], by: str, train_filter,
     no NULL group either, the global training mean.
     """
     train = df.filter(train_filter)
-    group_stats = sized_broadcast(
+    group_stats = with_known_size(
         means(train, cols, [by]).select(
             F.col(by).alias("_g"), F.lit(True).alias("_seen"), *[F.col(c).alias(f"_g_{c}") for c in cols]
-        ),
-        max_groups,
+        )
     )
     fallback = (
         means(train, cols).select(*[F.col(c).alias(f"_a_{c}") for c in cols])

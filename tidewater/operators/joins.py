@@ -1,21 +1,21 @@
-"""Join helpers: broadcast only what has a checked size."""
+"""Join helper: small tables whose size Spark knows when it plans a join."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Rows up to which a small dimension (states, splits, regions) is broadcast.
-DEFAULT_BROADCAST_ROWS = 200_000
+from tidewater.session import workspace
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` if it holds at most ``max_rows`` rows, else return it for a shuffle join.
+def with_known_size(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the workspace and read it back.
 
-    The table is persisted and counted first, so the size is known rather than assumed;
-    beyond the limit Spark plans a shuffle join (and AQE may still split skewed keys).
-    Use on aggregates whose size is small by nature but not provably so.
+    Spark then plans from the table's bytes: below its broadcast threshold the other side
+    isn't shuffled, above it the join shuffles and skewed keys are split. Use on aggregates
+    that are small by nature but not provably so.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(df) if df.count() <= max_rows else df
+    path = f"{workspace(df.sparkSession)}/tidewater/join-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

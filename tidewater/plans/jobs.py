@@ -45,9 +45,11 @@ def _results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _written(spark: SparkSession, df: DataFrame, path: str, columns=None) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` and return the written table."""
-    df.write.mode("overwrite").parquet(path)
-    out = spark.read.parquet(path)
+    """Write ``df`` as the next snapshot of the table at ``path`` and return it.
+
+    Results that an earlier run returned stay readable, and a stopped run leaves them whole.
+    """
+    out = write_next(spark, path, df)
     return out.select(*columns) if columns else out
 
 
@@ -114,7 +116,7 @@ def rename_single_export(spark: SparkSession, folder: str, export: str = "wqx_ex
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the consolidated results as headed CSV and read them back with the declared schema."""
     results = C.rename_columns(_results(spark, folder), {RAW_UNIT: UNIT}).select(*RESULT_COLUMNS)
-    path = f"{job_folder(spark, 'csv_round_trip', folder)}/csv"
+    path = f"{_run_folder(spark, 'csv_round_trip', folder)}/csv"
     CSV.write_csv(results, path)
     return CSV.read_csv(spark, path, results.schema)
 
@@ -123,10 +125,9 @@ def quarantine_bad_results(spark: SparkSession, folder: str) -> DataFrame:
     """Tag every raw result with the first reason it fails; write accepted and quarantined rows."""
     tagged = _results(spark, folder).withColumn("reason", quarantine_reason())
     out = job_folder(spark, "quarantine_bad_results", folder)
-    tagged.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{out}/accepted")
-    tagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
-    accepted = spark.read.parquet(f"{out}/accepted").withColumn("reason", F.lit(None).cast("string"))
-    quarantined = spark.read.parquet(f"{out}/quarantine")
+    accepted = _written(spark, tagged.filter(F.col("reason").isNull()).drop("reason"), f"{out}/accepted")
+    accepted = accepted.withColumn("reason", F.lit(None).cast("string"))
+    quarantined = _written(spark, tagged.filter(F.col("reason").isNotNull()), f"{out}/quarantine")
     cols = [RESULT_ID, LOADED, EXPORT, "reason"]
     return accepted.select(*cols).unionByName(quarantined.select(*cols))
 
@@ -268,6 +269,33 @@ def clean_samples(spark: SparkSession, folder: str) -> DataFrame:
     return prepare_samples(_results(spark, folder), P.STATE_MEAN)
 
 
+def _model_columns(samples: DataFrame, *extra: str) -> DataFrame:
+    """Samples with the storm flag as the models' float column ``HydrologicEvent``."""
+    return samples.withColumn("HydrologicEvent", F.col("storm").cast("float")).select(
+        *KEYS, *extra, "temperature", "conductance", "oxygen", "HydrologicEvent", "pH")
+
+
+def model_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean state-mean samples with the columns that the models name."""
+    return _model_columns(prepare_samples(_results(spark, folder), P.STATE_MEAN))
+
+
+def samples_with_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean sample with the state the geocoder reported for its site, spelt as reported."""
+    samples = _model_columns(_state_samples(spark, folder), "State")
+    return samples.select(*[c for c in samples.columns if c != "State"], "State")
+
+
+def impute_state_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """State-mean samples with zero measures replaced by the training mean of their state."""
+    return _model_columns(M.impute(_split_samples(spark, folder, P.STATE_MEAN), P.STATE_MEAN), "split", "State")
+
+
+def impute_global_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Global-mean samples with missing measures replaced by their training means."""
+    return _model_columns(M.impute(_split_samples(spark, folder, P.GLOBAL_MEAN), P.GLOBAL_MEAN), "split")
+
+
 def split_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean sample with its reproducible train / validation / test split."""
     samples = prepare_samples(_results(spark, folder), P.STATE_MEAN)
@@ -504,6 +532,18 @@ def _held_out_predictions(spark: SparkSession, folder: str, estimator) -> DataFr
     return model.transform(held_out).select(*KEYS, "split", "pH", R.PREDICTION)
 
 
+def fit_linear_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients and intercept of the linear pH model on scaled features (written report)."""
+    table = _model_inputs(spark, folder, P.STATE_MEAN)
+    try:
+        model = R.linear(P.LABEL).fit(table.filter(F.col("split") == "train"))
+    finally:
+        table.unpersist()
+    path = f"{_run_folder(spark, 'fit_linear_model', folder)}/linear_coefficients"
+    CSV.write_report(R.linear_coefficients(spark, model, P.FEATURE_HEADERS), path, ["Intercept"])
+    return R.linear_coefficients(spark, model, ["temperature", "conductance", "oxygen", "HydrologicEvent"])
+
+
 def fit_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Regression tree (depth 5, 32 bins) fitted on train; validation and test predictions."""
     return _held_out_predictions(spark, folder, R.tree(P.LABEL))

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tidewater.models.regressors import (PREDICTION, assemble, default_estimators, fit_all, linear_coefficients,
                                          tree)
-from tidewater.models.tuning import best_params, cross_validate, cv_results, param_grid
+from tidewater.models.tuning import cross_validate, cv_results, param_grid
 from tidewater.operators.geo import attach_state, geocode_states, resolve_site_locations
 from tidewater.operators.impute import impute_global_mean, impute_group_mean
 from tidewater.operators.metrics import regression_metrics
@@ -165,11 +165,11 @@ def run_method(spark: SparkSession, table: DataFrame, preset: P.Preset, out: Out
     split_of["Ridge Regression"] = preset.linear_split
     report, lin = compare(spark, table, split_of, preset.method)
     cols = ["Model", "RMSE", "R2"] + (["Method"] if preset.method is not None else [])
-    write_report(report.select("_order", *cols), out.comparison, ["_order"])
+    write_report(report.select("_order", *cols), out.comparison, ["_order"], drop=["_order"])
     write_report(linear_coefficients(spark, lin, P.FEATURE_HEADERS), out.coefficients, ["Intercept"])
 
     cv_model, grid = tune_tree(spark, table, preset.max_depths, preset.min_instances)
-    write_report(grid.select("grid_index", "rmse", "maxDepth", "minInstancesPerNode"), out.tuning, ["grid_index"])
+    write_report(grid.select("grid_index", "rmse", "maxDepth", "minInstancesPerNode"), out.tuning, ["grid_index"], drop=["grid_index"])
     best = cv_model.bestModel
     best.write().overwrite().save(out.model)
     final = final_evaluation(spark, best, table, preset.method)
@@ -205,14 +205,9 @@ def report_schema(with_method: bool) -> T.StructType:
 
 def read_tuning(spark: SparkSession, out: Outputs) -> DataFrame:
     """The tuning grid report of a finished run."""
-    return read_report(spark, out.tuning, TUNING_SCHEMA)
+    return read_report(spark, out.tuning, T.StructType(TUNING_SCHEMA.fields[1:]), index="grid_index")
 
 
 def read_final(spark: SparkSession, out: Outputs, with_method: bool = True) -> DataFrame:
     """The final test report of a finished run."""
     return read_report(spark, out.final, report_schema(with_method))
-
-
-def best_of(tuning: DataFrame) -> DataFrame:
-    """The winning grid point of a tuning report."""
-    return best_params(tuning)

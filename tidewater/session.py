@@ -4,20 +4,27 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
 
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The folder named by ``spark.checkpoint.dir``, or else the one set in code.
+
+    Spark adds a new random folder to either in each session; without it, a restarted
+    session finds what the one before has written.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        return named
     directory = spark.sparkContext.getCheckpointDir()
-    if directory:
-        return directory
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    return re.sub(r"/[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}/?$", "", directory) if directory else None
 
 
 def workspace(spark: SparkSession) -> str:
-    """Return the shared folder for job outputs: the session's checkpoint directory.
+    """Return the shared folder for job outputs, the same one in every session.
 
     On a cluster the folder named by ``spark.checkpoint.dir`` must be set, since every
     executor and a restarted driver must see the same files. Only a local-mode session
@@ -26,24 +33,36 @@ def workspace(spark: SparkSession) -> str:
     directory = _configured_checkpoint_dir(spark)
     if directory:
         return directory.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder for their outputs"
-        )
-    directory = tempfile.mkdtemp(prefix="tidewater-")
-    spark.sparkContext.setCheckpointDir(directory)
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
     return _configured_checkpoint_dir(spark).rstrip("/")
 
 
+def _state_of_files(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of the files at ``path``, in order of name."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return ""
+    files, found = fs.listFiles(fs.resolvePath(hadoop_path), True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().getName()} {status.getLen()} {status.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over one set of inputs.
+    """A stable folder for one job over one state of its inputs.
 
     Stable so that a rerun of a restartable job finds its own checkpoint, ledger and
-    output again; keyed by the inputs so runs over different data never mix.
+    output again, in a new session too; keyed by the input files' names, sizes and times,
+    so changed tables are never answered from old results.
     """
-    key = hashlib.sha1("|".join(os.path.abspath(i) if "://" not in i else i for i in inputs).encode()).hexdigest()[:12]
-    return f"{workspace(spark)}/tidewater/{job}/{key}"
+    key = hashlib.sha1()
+    for path in inputs:
+        key.update(f"{path if '://' in path else os.path.abspath(path)}\n{_state_of_files(spark, path)}\n".encode())
+    return f"{workspace(spark)}/tidewater/{job}/{key.hexdigest()[:12]}"
 
 
 def local_session(cores: int = 8, partitions: int = 8, app: str = "tidewater") -> SparkSession:

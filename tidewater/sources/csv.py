@@ -51,12 +51,16 @@ def with_report_index(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return df.select(index, *df.columns)
 
 
-def write_report(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
-    """Write a small report as one headed CSV file led by an unnamed 0-based index."""
-    write_csv(with_report_index(df, order_by).coalesce(1), path)
+def write_report(df: DataFrame, path: str, order_by: Sequence[str], drop: Sequence[str] = ()) -> None:
+    """Write a small report as one headed CSV file led by an unnamed 0-based index.
+
+    Columns in ``drop`` only order the rows and aren't written.
+    """
+    write_csv(with_report_index(df, order_by).drop(*drop).coalesce(1), path)
 
 
-def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a report written by :func:`write_report`, dropping its index column."""
-    full = T.StructType([T.StructField("_index", T.IntegerType())] + list(schema.fields))
-    return read_csv(spark, path, full, multiline=False).orderBy("_index").drop("_index")
+def read_report(spark: SparkSession, path: str, schema: T.StructType, index: str | None = None) -> DataFrame:
+    """Read a report written by :func:`write_report`; ``index`` names its index column, else it is dropped."""
+    full = T.StructType([T.StructField(index or "_index", T.IntegerType())] + list(schema.fields))
+    rows = read_csv(spark, path, full, multiline=False).orderBy(index or "_index")
+    return rows if index else rows.drop("_index")
