@@ -40,16 +40,26 @@ class ByteEncoder:
         content = json.loads(tokenizer_json)
         if content["model"]["type"] != "BPE" or content["normalizer"] or content["pre_tokenizer"]["type"] != "ByteLevel":
             raise ValueError("a byte-level BPE tokenizer without a normaliser is needed")
-        self.library = Tokenizer.from_str(tokenizer_json)
-        self.library.no_truncation()
-        self.library.no_padding()
+        self.tokenizer_json = tokenizer_json
         self.letters = byte_letters()
         byte = {c: b for b, c in enumerate(self.letters)}
-        ranks = {bytes(map(byte.get, piece)): i for piece, i in content["model"]["vocab"].items()}
+        self.vocabulary = {i: bytes(map(byte.get, piece)) for piece, i in content["model"]["vocab"].items()}
         special = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
-        self.bytes_of = {i: piece for piece, i in ranks.items()} | {i: s.encode() for s, i in special.items()}
-        self.ranks = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.bytes_of = self.vocabulary | {i: s.encode() for s, i in special.items()}
+
+    # Both are built at first use: tasks that only decode need neither.
+    @functools.cached_property
+    def library(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.tokenizer_json)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @functools.cached_property
+    def ranks(self) -> tiktoken.Encoding:
+        ranks = {piece: i for i, piece in self.vocabulary.items()}
+        return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
         """The ids of a whole text; special tokens written in it get their own ids."""

@@ -35,7 +35,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold about ``limit`` bytes, one row at least."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    yield from sized_slices(batch, pc.binary_length(batch.column(column)), limit)
+
+
+def sized_slices(batch: pa.RecordBatch, lengths: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose lengths add up to about ``limit``, one row at least."""
+    sizes = pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False)
     group = np.cumsum(sizes, dtype=np.int64) // limit
     edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
     for start, end in zip(edges, edges[1:]):

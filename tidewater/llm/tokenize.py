@@ -9,14 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.llm.bpe import byte_encoder
-from tidewater.llm.tables import saved, with_text_columns
+from tidewater.llm.tables import saved, sized_slices, with_text_columns
+
+#: Ids are decoded in slices of about this many, so memory doesn't grow with a batch.
+SLICE_TOKENS = 1 << 20
 
 
 def encode_texts(
@@ -39,7 +44,8 @@ def encode_texts(
 
     def whole():
         encoder = byte_encoder(tokenizer_json)
-        return lambda texts: {"token_ids": [encoder.encode(t) for t in texts.to_pylist()]}
+        # Arrays take a ninth of the memory that lists of numbers do.
+        return lambda texts: {"token_ids": [np.array(encoder.encode(t), dtype=np.int32) for t in texts.to_pylist()]}
 
     short = with_text_columns(docs.filter(length <= leaf_chars), text_column, "token_ids array<int>", whole, returned)
     long = _in_leaves(docs.filter(length > leaf_chars), tokenizer_json, text_column, returned, leaf_chars)
@@ -57,7 +63,7 @@ def _in_leaves(docs: DataFrame, tokenizer_json: str, text_column: str, returned:
 
         def run(leaves: pa.Array) -> dict:
             # The flag before the text tells how its leaf is encoded.
-            return {"ids": [encoder.encode_leaf(x[1:], x[0] == "1") for x in leaves.to_pylist()]}
+            return {"ids": [np.array(encoder.encode_leaf(x[1:], x[0] == "1"), dtype=np.int32) for x in leaves.to_pylist()]}
 
         return run
 
@@ -89,8 +95,9 @@ def decode_ids(tokens: DataFrame, tokenizer_json: str, text_column: str = "text"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_encoder(tokenizer_json)
         for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                texts = [encoder.decode(ids or []) for ids in part.column("token_ids").to_pylist()]
+            for part in sized_slices(batch, pc.list_value_length(batch.column("token_ids")), SLICE_TOKENS):
+                lists = (ids.values.to_numpy().tolist() if ids.is_valid else [] for ids in part.column("token_ids"))
+                texts = [encoder.decode(ids) for ids in lists]
                 yield pa.RecordBatch.from_arrays([*map(part.column, names), pa.array(texts, pa.string())], [*names, text_column])
 
     return tokens.select(*names, "token_ids").mapInArrow(run, out)
