@@ -12,13 +12,14 @@ import tempfile
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.models.regressors import assemble, linear, tree
 from tidewater.models.tuning import best_params, cross_validate, cv_results, param_grid
 from tidewater.operators.geo import shape_states
 from tidewater.plans.samples import quarantine_reason
 from tidewater.sources.csv import read_csv, read_report, write_csv, write_report
-from tidewater.sources.exports import append_export, read_consolidated
+from tidewater.sources.exports import append_export, read_consolidated, read_exports
 from tidewater.sources.tables import RESULTS_SCHEMA, STATE_SHAPES_SCHEMA
 from tidewater.streaming import results_stream as S
 
@@ -149,6 +150,27 @@ def test_append_export_is_idempotent(spark):
     assert read_consolidated(spark, table, cols).count() == 3
 
 
+def test_export_names_of_digits_stay_text(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="tidewater-append-"), "consolidated")
+    assert append_export(spark, table, _results(spark, [_row(1, 1, "7.0", "007")]), "007")
+    assert append_export(spark, table, _results(spark, [_row(2, 2, "6.0", "202201")]), "202201")
+    assert not append_export(spark, table, _results(spark, [_row(1, 1, "7.0", "007")]), "007")
+    names = read_consolidated(spark, table, ["export_file"]).collect()
+    assert sorted(r["export_file"] for r in names) == ["007", "202201"]
+
+
+def test_csv_exports_are_read_by_their_headers(spark):
+    folder = tempfile.mkdtemp(prefix="tidewater-exports-")
+    for name, text in {"a": "site,value\nS1,7\n", "b": 'site,value\n"S\n2",8\n', "swapped": "value,site\n7,S1\n"}.items():
+        with open(f"{folder}/{name}.csv", "w") as file:
+            file.write(text)
+    schema = T.StructType([T.StructField("site", T.StringType()), T.StructField("value", T.StringType())])
+    rows = read_exports(spark, [f"{folder}/a.csv", f"{folder}/b.csv"], schema, "csv").collect()
+    assert sorted(map(tuple, rows)) == [("S\n2", "8", "b"), ("S1", "7", "a")]
+    with pytest.raises(Exception, match="(?i)header"):
+        read_exports(spark, [f"{folder}/swapped.csv"], schema, "csv").collect()
+
+
 def test_streams_restart_without_loss_or_doubles(spark):
     base = tempfile.mkdtemp(prefix="tidewater-stream-")
     landing = os.path.join(base, "landing")

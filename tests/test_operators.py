@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidewater.functions.responses import geocode_outcome, geocode_state, site_outcome, site_point
+from tidewater.functions.values import row_digest
 from tidewater.operators.audit import audit_exports, latest_versions, merge_latest, revision_history
 from tidewater.operators.impute import impute_global_mean, impute_group_mean
 from tidewater.operators.metrics import regression_metrics
@@ -80,6 +82,9 @@ SITE_BODIES = [
     (200, '{"features":[]}', "no_features", None),
     (200, '{"features":[{"geometry":{"coordinates":[-77.5]}}]}', "no_features", None),
     (200, '{"type":"FeatureCollection","features":[{"type":"Feat', "bad_json", None),
+    (200, '{"features":[{"geometry":{"coordinates":[-77.5, 40.5, "m"]}}]}', "ok", (-77.5, 40.5)),
+    (200, '{"features":[{"geometry":{"coordinates":["-77.5","40.5"]}}]}', "no_features", None),
+    (200, '{"features":[{"geometry":{"coordinates":[-77.5,40.5]}}]} and more', "bad_json", None),
     (200, "oops", "bad_json", None),
     (200, None, "no_body", None),
     (503, "<html><body>Service Unavailable</body></html>", "http_error", None),
@@ -99,6 +104,10 @@ GEO_BODIES = [
     (200, '{"address":{"state":"Ohio","county":"X"}}', "ok", "Ohio"),
     (200, '{"address":{"state":"OHIO "}}', "ok", "OHIO "),
     (200, '{"address":{"county":"X"}}', "no_state", None),
+    (200, '{"address":{"state":5}}', "no_state", None),
+    (200, '{"address":{"state":{"name":"Ohio"}}}', "no_state", None),
+    (200, "<html>", "no_state", None),
+    (200, None, "no_state", None),
     (200, '{"error":"Unable to geocode"}', "error", None),
     (429, '{"error":"Too Many Requests"}', "http_error", None),
     (500, '{"address":{"state":"Ohio"}}', "http_error", None),
@@ -146,6 +155,25 @@ def test_exact_quantiles_match_brute_force(spark):
     assert "c" not in got or got["c"] == (None, None)
 
 
+def test_exact_quantiles_split_a_group_that_holds_most_rows(spark):
+    df = spark.range(40_000).selectExpr("if(id % 50 = 0, 'small', 'big') AS g", "cast(pmod(hash(id), 20000) AS double) AS v")
+    found = exact_quantiles(df, ["g"], "v", {"q1": 0.25, "q2": 0.5, "q3": 0.75})
+    got = {r["g"]: (r["q1"], r["q2"], r["q3"]) for r in found.collect()}
+    for g in ("big", "small"):
+        values = sorted(r["v"] for r in df.filter(F.col("g") == g).collect())
+        assert got[g] == tuple(values[math.ceil(p * len(values)) - 1] for p in (0.25, 0.5, 0.75))
+    windows = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [" in line]
+    assert windows and all(re.search(r"\], \[g#\d+, _range#\d+\], \[v#", line) for line in windows)
+
+
+def test_row_digest_tells_nulls_and_microseconds_apart(spark):
+    time = dt.datetime(2022, 1, 1, 0, 0, 0, 1)
+    rows = [("a", None, time), ("a", "", time), (None, "a", time), ("a", None, time + dt.timedelta(microseconds=1)), ("a", None, time)]
+    df = spark.createDataFrame(rows, "x string, y string, t timestamp")
+    digests = [bytes(r[0]) for r in df.select(row_digest(df, df.columns)).collect()]
+    assert digests[0] == digests[4] and len(set(digests)) == 4 and len(digests[0]) == 32
+
+
 def test_regression_metrics(spark):
     df = spark.createDataFrame([(6.0, 6.5), (7.0, 7.0), (8.0, 7.5), (9.0, 9.0)], "y double, p double")
     m = regression_metrics(df, "y", "p").first()

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The part of a site-service GeoJSON answer that is read: the first feature's point.
-SITE_BODY_SCHEMA = "struct<features: array<struct<geometry: struct<coordinates: array<double>>>>>"
+# The first two elements of a compact JSON array, when both are numbers.
+TWO_NUMBERS = r"^\[(-?[0-9][0-9.eE+-]*),(-?[0-9][0-9.eE+-]*)[,\]]"
 
 # Path the site service is asked on, followed by the site id.
 SITE_REQUEST_PREFIX = "linked-data/wqp/"
@@ -21,26 +21,24 @@ def _col(c: Column | str) -> Column:
 
 
 def is_json(body: Column | str) -> Column:
-    """True when the text parses as JSON (NULL text gives NULL)."""
-    return F.get_json_object(_col(body), "$").isNotNull()
+    """True when the whole text is one JSON value (NULL text gives NULL).
 
-
-def first_coordinates(body: Column | str) -> Column:
-    """Array of the first feature's coordinates, or NULL when there is none."""
-    parsed = F.from_json(_col(body), SITE_BODY_SCHEMA)
-    return F.get(parsed["features"], 0)["geometry"]["coordinates"]
+    JSON functions stop reading after the first value; as the only element of an array,
+    a value followed by other text is found out.
+    """
+    elements = F.json_array_length(F.concat(F.lit("["), _col(body), F.lit("]")))
+    return F.when(_col(body).isNotNull(), F.coalesce(elements == 1, F.lit(False)))
 
 
 def site_point(status: Column | str, body: Column | str) -> Column:
     """struct(lon, lat) of a usable site answer, else NULL.
 
-    Usable: status 200 and a first feature whose coordinates hold at least two numbers;
-    longitude comes first.
+    Usable: status 200 and a first feature whose coordinates begin with two numbers;
+    longitude comes first, and what follows the latitude is ignored.
     """
-    coords = first_coordinates(body)
-    lon = F.get(coords, 0)
-    lat = F.get(coords, 1)
-    usable = (_col(status) == 200) & lon.isNotNull() & lat.isNotNull()
+    coords = F.get_json_object(_col(body), "$.features[0].geometry.coordinates")
+    lon, lat = (F.regexp_extract(coords, TWO_NUMBERS, i).try_cast("double") for i in (1, 2))
+    usable = (_col(status) == 200) & is_json(body) & lon.isNotNull() & lat.isNotNull()
     return F.when(usable, F.struct(lon.alias("lon"), lat.alias("lat")))
 
 
@@ -57,9 +55,10 @@ def site_outcome(status: Column | str, body: Column | str) -> Column:
 
 
 def geocode_state(status: Column | str, body: Column | str) -> Column:
-    """``address.state`` of a status-200 geocoder answer, as written; else NULL."""
+    """``address.state`` of a status-200 geocoder answer, as written; NULL unless it is a string."""
     state = F.get_json_object(_col(body), "$.address.state")
-    return F.when(_col(status) == 200, state)
+    typed = F.from_json(_col(body), "address struct<state: variant>")["address"]["state"]
+    return F.when((_col(status) == 200) & (F.schema_of_variant(typed) == "STRING"), state)
 
 
 def geocode_outcome(status: Column | str, body: Column | str) -> Column:

@@ -5,10 +5,11 @@ All of these are built-in Spark expressions, so they stay inside whole-stage cod
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A plain decimal number, optionally signed, with an optional exponent. Text that
 # Spark's cast would also accept (``7.5f``, ``NaN``, ``Infinity``) is not a number here.
@@ -53,17 +54,22 @@ def recode(c: Column | str, mapping: Mapping[str, float], dtype: str = "float")
     return parsed if out is None else out.otherwise(parsed)
 
 
-def array_lookup(names: Column | str, values: Column | str, name: str) -> Column:
-    """Element of ``values`` at the position where ``names`` first holds ``name``; else NULL."""
-    position = F.array_position(_col(names), F.lit(name))
-    return F.when(position > 0, F.get(_col(values), (position - 1).cast("int")))
-
-
 def any_flag(condition: Column) -> Column:
     """Aggregate: 1 when any row of the group meets ``condition``, otherwise 0."""
     return F.max(F.when(condition, F.lit(1)).otherwise(F.lit(0)))
 
 
+def row_digest(df: DataFrame, cols: Sequence[str]) -> Column:
+    """SHA-256 (32 bytes) of the row's ``cols``: equal exactly when all of them are.
+
+    NULL equals NULL and differs from an empty text; times count to the microsecond.
+    Grouping by the digest keeps long texts out of shuffles and state.
+    """
+    times = {f.name for f in df.schema if isinstance(f.dataType, T.TimestampType)}
+    fields = [(F.unix_micros(f"`{c}`") if c in times else F.col(f"`{c}`")).alias(f"c{i}") for i, c in enumerate(cols)]
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+
+
 def month_start(c: Column | str) -> Column:
     """First day of the date's calendar month."""
     return F.trunc(_col(c), "month")

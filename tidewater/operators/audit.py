@@ -1,8 +1,8 @@
 """Merging and auditing exports, duplicate handling and result versions.
 
-Audits group on whole rows. Spark's partial aggregation collapses repeated rows on the
-map side, so even a group of copies holding a large share of the table is shuffled as
-one row per map task.
+Audits group on a digest of the whole row, so long comments aren't shuffled. Spark's
+partial aggregation collapses repeated rows on the map side: even a group of copies
+holding a large share of the table is shuffled as one row per map task.
 """
 
 from __future__ import annotations
@@ -12,42 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.values import row_digest
 from tidewater.sources.tables import EXPORT, LOADED, RESULT_ID, VALUE
 
 
-def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Stack tables by column name, keeping duplicates."""
-    out = dfs[0]
-    for other in dfs[1:]:
-        out = out.unionByName(other)
-    return out
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Rows distinct over ``cols`` (all columns by default); NULL equals NULL."""
-    return df.select(*(cols or df.columns)).distinct()
-
-
-def audit_counts(parts_total: DataFrame, merged: DataFrame) -> DataFrame:
-    """One row: the summed input count, the merged count and whether they agree.
-
-    ``parts_total`` is a one-row table with column ``rows`` (the sum over the inputs).
-    """
-    merged_count = merged.agg(F.count(F.lit(1)).alias("merged_rows"))
-    return parts_total.crossJoin(merged_count).select(
-        F.col("rows").alias("input_rows"), "merged_rows",
-        (F.col("rows") == F.col("merged_rows")).alias("counts_match"),
-    )
-
-
-def audit_duplicates(df: DataFrame) -> DataFrame:
-    """One row: total rows, distinct rows over all columns and whether there are no duplicates."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    return groups.agg(
-        F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
-    ).select("rows", "distinct_rows", (F.col("rows") == F.col("distinct_rows")).alias("no_duplicates"))
-
-
 def audit_exports(results: DataFrame, source_col: str = EXPORT) -> DataFrame:
     """Per export: rows, distinct rows, exact repeats and rows also delivered by another export.
 
@@ -56,9 +24,10 @@ def audit_exports(results: DataFrame, source_col: str = EXPORT) -> DataFrame:
     """
     content = [c for c in results.columns if c != source_col]
     # One row per distinct full row, with its multiplicity.
-    per_export = results.groupBy(*content, source_col).agg(F.count(F.lit(1)).alias("n"))
+    digests = results.select(source_col, row_digest(results, content).alias("_row"))
+    per_export = digests.groupBy("_row", source_col).agg(F.count(F.lit(1)).alias("n"))
     # How many exports delivered each distinct content row.
-    exports_per_row = per_export.groupBy(*content).agg(
+    exports_per_row = per_export.groupBy("_row").agg(
         F.count(F.lit(1)).alias("exports"),
         F.collect_list(F.struct(F.col(source_col).alias("export"), F.col("n").alias("n"))).alias("parts"),
     )

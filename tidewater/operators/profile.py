@@ -2,8 +2,8 @@
 
 Counts use two-level aggregation (a distinct count is a grouped count of groups), so
 partial aggregation absorbs hot keys. Exact quantiles are read off a running count over
-the distinct values of each group (a window that spills to disk), not by collecting the
-group's values in memory; approximate ones use Spark's quantile sketch.
+the distinct values of one value range, so no task ranks or collects a whole group;
+approximate ones use Spark's quantile sketch.
 """
 
 from __future__ import annotations
@@ -32,23 +32,39 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probabilities: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probabilities: Mapping[str, float],
+                    ranges: int = 100) -> DataFrame:
     """Per group: for each p, the smallest value v with at least p of the values <= v.
 
-    NULL values are ignored. Works on the group's distinct values with their counts and
-    a running count, so a group's rows are never gathered in memory.
+    NULL values are ignored. Each group's distinct values are cut into about ``ranges``
+    ranges by approximate quantiles. Exact counts per range tell which ranges hold the
+    wanted values, and only those are ranked, each by itself: so one group holding most
+    rows is spread over many tasks, and the cuts' errors don't change the result.
     """
     counted = df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
-    group = Window.partitionBy(*by)
-    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.select(
-        *by, value, "_c",
-        F.sum("_c").over(running).alias("_cum"),
-        F.sum("_c").over(group).alias("_n"),
-    )
+    steps = [i / ranges for i in range(1, ranges)]
+    cuts = counted.groupBy(*by).agg(F.percentile_approx(value, steps, 1000).alias("_cuts"))
+    placed = null_safe_join(counted, cuts, by).withColumn(
+        "_range", F.size(F.filter("_cuts", lambda cut: cut < F.col(value)))).drop("_cuts")
+    # At most ``ranges`` entries per group.
+    sizes = placed.groupBy(*by, "_range").agg(F.sum("_c").alias("_size")).groupBy(*by).agg(
+        F.array_sort(F.collect_list(F.struct("_range", "_size"))).alias("_sizes"))
+
+    def total(entries: Column) -> Column:
+        return F.aggregate(entries, F.lit(0).cast("long"), lambda n, e: n + e["_size"])
+
+    starts = sizes.select(*by, "_sizes", F.posexplode("_sizes").alias("_at", "_e")).select(
+        *by, "_e._range", "_e._size", total(F.col("_sizes")).alias("_n"),
+        total(F.slice("_sizes", F.lit(1), F.col("_at"))).alias("_before"))
+    targets = {name: F.ceil(F.col("_n") * F.lit(p)) for name, p in probabilities.items()}
+    wanted = F.lit(False)
+    for target in targets.values():
+        wanted = wanted | ((target > F.col("_before")) & (target <= F.col("_before") + F.col("_size")))
+    inside = null_safe_join(placed, starts.filter(wanted), [*by, "_range"], "inner")
+    running = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("_cum", F.col("_before") + F.sum("_c").over(running))
     aggs = []
-    for name, p in probabilities.items():
-        target = F.ceil(F.col("_n") * F.lit(p))
+    for name, target in targets.items():
         hit = (F.col("_cum") >= target) & (F.col("_cum") - F.col("_c") < target)
         aggs.append(F.min(F.when(hit, F.col(value))).alias(name))
     return ranked.groupBy(*by).agg(*aggs)

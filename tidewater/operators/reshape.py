@@ -65,11 +65,3 @@ def collect_lists(
 
 def _field_list(rows: str, field: str) -> Column:
     return F.transform(rows, lambda r: r[field])
-
-
-def join_on_keys(dfs: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Inner equi-join of several tables on the same keys, keys emitted once."""
-    out = dfs[0]
-    for other in dfs[1:]:
-        out = out.join(other, list(keys), "inner")
-    return out

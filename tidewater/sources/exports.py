@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.values import row_digest
 from tidewater.operators.clean import rename_columns
 from tidewater.session import path_exists
 from tidewater.sources.tables import EXPORT, RAW_UNIT, UNIT
@@ -27,14 +28,15 @@ LEDGER_SCHEMA = T.StructType([
 
 def read_exports(spark: SparkSession, paths: Sequence[str], schema: T.StructType,
                  fmt: str = "parquet", source_col: str = EXPORT) -> DataFrame:
-    """Read several exports of one layout with a declared schema, stacked by column name.
+    """Read several exports of one layout with a declared schema.
 
+    CSV headers must name the schema's columns in order; reading another layout fails.
     When the schema has no ``source_col``, it is filled with the export's file name.
     """
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
         from tidewater.sources.csv import CSV_OPTIONS
-        reader = reader.options(**CSV_OPTIONS)
+        reader = reader.options(**CSV_OPTIONS).options(multiLine="true", enforceSchema="false")
     df = reader.load(list(paths))
     if source_col not in schema.fieldNames():
         df = df.withColumn(source_col, F.regexp_extract(F.col("_metadata.file_name"), r"^([^.]*)", 1))
@@ -49,7 +51,8 @@ def consolidate(merged: DataFrame, source_col: str = EXPORT) -> tuple[DataFrame,
     (all raw columns, NULL equal to NULL). It is reported, not enforced: a table with
     repeated rows is still consolidated whole.
     """
-    per_row = merged.groupBy(*merged.columns).agg(F.count(F.lit(1)).alias("n"))
+    digests = merged.select(source_col, row_digest(merged, merged.columns).alias("_row"))
+    per_row = digests.groupBy(source_col, "_row").agg(F.count(F.lit(1)).alias("n"))
     per_export = per_row.groupBy(source_col).agg(F.sum("n").cast("long").alias("rows"))
     totals = per_row.agg(F.sum("n").cast("long").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
     audit = per_export.agg(
@@ -93,14 +96,9 @@ def append_export(spark: SparkSession, table_path: str, export: DataFrame, name:
     if done:
         return False
     rows = rename_columns(export, {RAW_UNIT: UNIT}).withColumn(source_col, F.lit(name))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.write.mode("overwrite").partitionBy(source_col).parquet(f"{table_path.rstrip('/')}/data")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    written = (spark.read.parquet(f"{table_path.rstrip('/')}/data")
-               .filter(F.col(source_col) == F.lit(name)).count())
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(source_col).parquet(f"{table_path.rstrip('/')}/data")
+    written = _stored(spark, table_path, source_col).filter(F.col(source_col) == F.lit(name)).count()
     entry = spark.createDataFrame([(name, written)], f"{source_col} string, rows long").withColumn(
         "appended_at", F.current_timestamp()
     )
@@ -108,6 +106,14 @@ def append_export(spark: SparkSession, table_path: str, export: DataFrame, name:
     return True
 
 
-def read_consolidated(spark: SparkSession, table_path: str, columns: Sequence[str]) -> DataFrame:
+def _stored(spark: SparkSession, table_path: str, source_col: str) -> DataFrame:
+    """The stored exports; their names stay text even where all are digits."""
+    path = f"{table_path.rstrip('/')}/data"
+    found = spark.read.parquet(path).schema
+    schema = T.StructType([T.StructField(source_col, T.StringType()) if f.name == source_col else f for f in found])
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_consolidated(spark: SparkSession, table_path: str, columns: Sequence[str], source_col: str = EXPORT) -> DataFrame:
     """The consolidated table in its column order (the export column is the partition)."""
-    return spark.read.parquet(f"{table_path.rstrip('/')}/data").select(*columns)
+    return _stored(spark, table_path, source_col).select(*columns)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.functions.values import row_digest
 from tidewater.operators.clean import rename_columns
 from tidewater.session import path_exists
 from tidewater.sources.tables import (DATE, EXPORT, LOADED, NAME, RAW_UNIT, RESULT_ID, RESULTS_SCHEMA,
@@ -61,12 +62,13 @@ def consolidate_stream(spark: SparkSession, landing: str, out: str, checkpoint:
                        files_per_batch: int = 1) -> DataFrame:
     """Append each result unless an equal row (ignoring the export) was already written.
 
+    The state keeps a 32-byte digest of every distinct row, not the row.
     Runs until the files present are processed, then returns the output table.
     """
     use_rocksdb_state(spark)
     rows = rename_columns(results_stream(spark, landing, files_per_batch=files_per_batch), {RAW_UNIT: UNIT})
     rows = rows.drop(EXPORT)
-    deduped = rows.dropDuplicates(rows.columns)
+    deduped = rows.withColumn("_row", row_digest(rows, rows.columns)).dropDuplicates(["_row"]).drop("_row")
     query = (deduped.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).option("path", out)
              .trigger(availableNow=True).start())
