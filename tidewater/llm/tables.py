@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tidewater.session import workspace
 
 #: Texts are worked on in slices of about this many bytes, so memory doesn't grow with a batch.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 def scratch_path(df: DataFrame, name: str) -> str:
@@ -79,6 +79,10 @@ def with_text_columns(
                 arrays = [part.column(n) for n in names]
                 arrays += [pa.array(found[f.name], type=k) for f, k in zip(new.fields, kinds)]
                 yield pa.RecordBatch.from_arrays(arrays, names=[*names, *new.names])
+                found = arrays = None
+            # Workers are reused, so what a batch took goes back to the system.
+            part = batch = None
+            pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, out)
 
