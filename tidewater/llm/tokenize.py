@@ -99,5 +99,8 @@ def decode_ids(tokens: DataFrame, tokenizer_json: str, text_column: str = "text"
                 lists = (ids.values.to_numpy().tolist() if ids.is_valid else [] for ids in part.column("token_ids"))
                 texts = [encoder.decode(ids) for ids in lists]
                 yield pa.RecordBatch.from_arrays([*map(part.column, names), pa.array(texts, pa.string())], [*names, text_column])
+                lists = texts = None
+            part = batch = None
+            pa.default_memory_pool().release_unused()
 
     return tokens.select(*names, "token_ids").mapInArrow(run, out)
