@@ -7,6 +7,8 @@ import math
 from pyspark.sql import functions as F
 
 from tidewater.plans import jobs
+from tidewater.plans.samples import unbounded_samples
+from tidewater.sources.tables import read_results
 
 
 def test_compare_methods_laws(spark, sf001):
@@ -55,3 +57,26 @@ def test_state_mean_run_writes_reports_and_tuned_tree(spark, sf001):
     test = scored.filter(F.col("split") == "test")
     overall = test.agg(F.avg((F.col("predicted_pH") - F.col("pH")) ** 2)).first()[0]
     assert math.isclose(weighted, overall, rel_tol=1e-9)
+
+
+def test_tuned_tree_scores_every_split(spark, sf001):
+    scores = {r["split"]: r for r in jobs.tuned_tree_split_scores(spark, sf001).collect()}
+    final = jobs.final_tree_evaluation(spark, sf001).first()
+    assert set(scores) == {"train", "validation", "test"}
+    assert math.isclose(scores["test"]["RMSE"], final["RMSE"]) and math.isclose(scores["test"]["R2"], final["R2"])
+    constant = {r["split"]: r["RMSE"] for r in jobs.baseline_metrics(spark, sf001).collect()}
+    assert scores["train"]["RMSE"] <= constant["train"]
+    assert sum(r["samples"] for r in scores.values()) == jobs.clean_samples(spark, sf001).count()
+
+
+def test_missing_ph_is_predicted_for_samples_without_one(spark, sf001):
+    keys = ["ActivityStartDate", "MonitoringLocationIdentifier"]
+    found = jobs.predict_missing_ph(spark, sf001)
+    wanted = unbounded_samples(read_results(spark, sf001)).filter(
+        "pH IS NULL AND temperature <= 80 AND conductance <= 100000 AND oxygen <= 100")
+    assert found.count() == wanted.count() == found.join(wanted, keys).count() > 0
+    clean = jobs.scale_features_per_split(spark, sf001)
+    assert found.join(clean, keys).count() == 0
+    low, high = clean.filter("split = 'train'").agg(F.min("pH"), F.max("pH")).first()
+    least, most, distinct = found.agg(F.min("predicted_pH"), F.max("predicted_pH"), F.countDistinct("predicted_pH")).first()
+    assert low - 1e-6 <= least <= most <= high + 1e-6 and distinct <= 64

@@ -21,8 +21,12 @@ from tidewater.operators import audit as A
 from tidewater.operators import clean as C
 from tidewater.operators import geo as G
 from tidewater.operators import profile as Q
+from tidewater.operators import storms as S
+from tidewater.operators.clean import keep_ranges
+from tidewater.operators.harmonise import harmonise
 from tidewater.operators.metrics import regression_metrics
 from tidewater.operators.reshape import collect_lists
+from tidewater.operators.scale import standardize_by
 from tidewater.plans import methods as M
 from tidewater.plans import presets as P
 from tidewater.plans.samples import filter_results, prepare_samples, quarantine_reason, unbounded_samples
@@ -132,6 +136,18 @@ def quarantine_bad_results(spark: SparkSession, folder: str) -> DataFrame:
     return accepted.select(*cols).unionByName(quarantined.select(*cols))
 
 
+def harmonise_results(spark: SparkSession, folder: str) -> DataFrame:
+    """All results of the four measures in one spelling and unit, or the reason why not (written).
+
+    Converted and unconvertible results are written in one pass, to folders of their own.
+    """
+    found = harmonise(_results(spark, folder), NAME, RAW_UNIT, VALUE, P.CONVERSIONS, {"pH": P.PH_WORDS})
+    found = found.select(RESULT_ID, LOADED, EXPORT, "measure", "value", "reason",
+                         F.when(F.col("reason").isNull(), "converted").otherwise("unconvertible").alias("outcome"))
+    out = job_folder(spark, "harmonise_results", folder)
+    return write_next(spark, f"{out}/results", found, partition_by="outcome").drop("outcome")
+
+
 # ---------------------------------------------------------------------------
 # Lookups and regions
 # ---------------------------------------------------------------------------
@@ -473,6 +489,12 @@ def storm_effect_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("difference", F.col("storm_mean_pH") - F.col("routine_mean_pH"))
 
 
+def storm_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Each storm sample's measures compared with the site's last routine sample before it."""
+    samples = prepare_samples(_results(spark, folder), P.STATE_MEAN)
+    return S.storm_response(samples, DATE, SITE, "storm", ["temperature", "conductance", "oxygen", "pH"])
+
+
 def approx_distinct_sites_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct sites per State and month (HyperLogLog++, 1% relative error)."""
     samples = _state_samples(spark, folder).withColumn("month", month_start(DATE))
@@ -642,6 +664,30 @@ def score_samples(spark: SparkSession, folder: str) -> DataFrame:
     return _scored_samples(spark, folder).select(*KEYS, "split", "pH", R.PREDICTION)
 
 
+def tuned_tree_split_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The tuned tree's RMSE and R2 on each split; a much lower train error shows overfitting."""
+    scored = _scored_samples(spark, folder)
+    return regression_metrics(scored, P.LABEL, R.PREDICTION, by=["split"]).select("split", "samples", "RMSE", "R2")
+
+
+def predict_missing_ph(spark: SparkSession, folder: str) -> DataFrame:
+    """The tuned tree's pH for samples that report the other measures but no usable pH (written).
+
+    They are prepared together with the clean samples, whose training rows alone set the
+    means and the scaling.
+    """
+    model = M.load_tree(_state_mean_outputs(spark, folder).model)
+    run = _run_folder(spark, "predict_missing_ph", folder)
+    bounds = {c: b for c, b in P.BOUNDS.items() if c != P.LABEL}
+    lacking = keep_ranges(unbounded_samples(_results(spark, folder)).filter(F.col(P.LABEL).isNull()), bounds)
+    lacking = M.state_samples(M.materialize(spark, lacking, f"{run}/lacking"), read_table(spark, folder, "site_lookups"),
+                              read_table(spark, folder, "geocode_lookups")).withColumn("split", F.lit("unlabelled"))
+    together = M.impute(_split_samples(spark, folder, P.STATE_MEAN, run).unionByName(lacking), P.STATE_MEAN)
+    scaled = standardize_by(together, M.SCALED, F.col("split") == "train").filter(F.col("split") == "unlabelled")
+    predicted = model.transform(R.assemble(scaled, list(M.SCALED.values()))).select(*KEYS, "State", R.PREDICTION)
+    return _written(spark, predicted, f"{run}/predictions")
+
+
 def state_model_errors(spark: SparkSession, folder: str) -> DataFrame:
     """The tuned tree's test error per State: samples, RMSE and mean signed error."""
     scored = _scored_samples(spark, folder).filter(F.col("split") == "test")

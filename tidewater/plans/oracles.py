@@ -397,7 +397,43 @@ FROM imputed CROSS JOIN p GROUP BY split"""
 CLEAN_SAMPLES_SQL = f"""{SAMPLES_WITH}
 SELECT ActivityStartDate, MonitoringLocationIdentifier, temperature, conductance, oxygen, storm, pH FROM samples"""
 
+_NAME, _UNIT = f"lower({_trim('CharacteristicName')})", f"lower({_trim('ResultMeasureUnitCode')})"
+
+HARMONISE_RESULTS_SQL = f"""WITH units(measure, unit, factor, shift) AS (VALUES
+  ('Temperature, water', 'deg c', 1.0::DOUBLE, 0), ('Temperature, water', 'deg f', 5::DOUBLE / 9, 32),
+  ('Specific conductance', 'us/cm @25c', 1, 0), ('Specific conductance', 'us/cm', 1, 0),
+  ('Specific conductance', 'umho/cm', 1, 0), ('Specific conductance', 'ms/cm', 1000, 0),
+  ('Oxygen', 'mg/l', 1, 0), ('pH', 'std units', 1, 0)
+), named AS (
+  SELECT w.*, m.measure,
+    CASE WHEN m.measure = 'pH' AND ResultMeasureValue = 'None' THEN 0
+         WHEN m.measure = 'pH' AND ResultMeasureValue = 'Mild' THEN 3
+         WHEN m.measure = 'pH' AND ResultMeasureValue = 'Moderate' THEN 5
+         ELSE {_number('ResultMeasureValue', 'DOUBLE')} END AS x
+  FROM wq_results w JOIN (SELECT DISTINCT measure FROM units) m ON {_NAME} = lower(m.measure)
+)
+SELECT ResultIdentifier, LastUpdated, export_file, n.measure, (x - shift) * factor AS value,
+  CASE WHEN u.unit IS NULL THEN 'bad_unit' WHEN ResultMeasureValue IS NULL THEN 'no_value'
+       WHEN x IS NULL THEN 'unreadable' END AS reason
+FROM named n LEFT JOIN units u ON u.measure = n.measure AND u.unit = {_UNIT}"""
+
+STORM_RESPONSE_SQL = f"""{SAMPLES_WITH},
+storms AS (
+  SELECT s.*, (SELECT max(r.ActivityStartDate) FROM samples r WHERE r.storm = 0
+    AND r.MonitoringLocationIdentifier = s.MonitoringLocationIdentifier
+    AND r.ActivityStartDate < s.ActivityStartDate) AS routine_date
+  FROM samples s WHERE s.storm = 1
+)
+SELECT s.ActivityStartDate, s.MonitoringLocationIdentifier, s.routine_date,
+  CAST(s.ActivityStartDate - s.routine_date AS INTEGER) AS days,
+  s.temperature::DOUBLE - r.temperature::DOUBLE, s.conductance::DOUBLE - r.conductance::DOUBLE,
+  s.oxygen::DOUBLE - r.oxygen::DOUBLE, s.pH::DOUBLE - r.pH::DOUBLE
+FROM storms s LEFT JOIN samples r ON r.MonitoringLocationIdentifier = s.MonitoringLocationIdentifier
+  AND r.ActivityStartDate = s.routine_date"""
+
 ORACLES = {
+    "harmonise_results": HARMONISE_RESULTS_SQL,
+    "storm_response": STORM_RESPONSE_SQL,
     "clean_samples": CLEAN_SAMPLES_SQL,
     "unit_counts": UNIT_COUNTS_SQL,
     "junk_value_report": JUNK_VALUE_REPORT_SQL,

@@ -29,6 +29,15 @@ EXPECTED_UNITS = {
     "pH": "std units",
 }
 
+# Units in which each measure is reported, and how a number becomes the expected unit.
+CONVERSIONS = {
+    "Temperature, water": {"deg C": lambda x: x, "deg F": lambda x: (x - 32) * 5 / 9},
+    "Specific conductance": {"uS/cm @25C": lambda x: x, "uS/cm": lambda x: x, "umho/cm": lambda x: x,
+                             "mS/cm": lambda x: x * 1000},
+    "Oxygen": {"mg/l": lambda x: x},
+    "pH": {"std units": lambda x: x},
+}
+
 # Characteristic names (exact) and the sample columns they become.
 MEASURES = {
     "Temperature, water": "temperature",

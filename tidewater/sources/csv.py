@@ -27,12 +27,13 @@ CSV_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = None,
-             multiline: bool = True) -> DataFrame:
+             multiline: bool = True, enforce_schema: bool = True) -> DataFrame:
     """Read headed CSV files; with ``schema`` no inference pass runs and types are enforced.
 
-    ``multiline`` lets quoted fields hold line breaks (long free-text comments).
+    ``multiline`` lets quoted fields hold line breaks (long free-text comments). Without
+    ``enforce_schema`` a file whose header differs from the schema's names is an error.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower())
+    reader = spark.read.options(**CSV_OPTIONS).options(multiLine=multiline, enforceSchema=enforce_schema)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path if isinstance(path, str) else list(path))
 

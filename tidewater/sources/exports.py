@@ -8,16 +8,18 @@ rerun: the partition is rewritten whole and no export is ever added twice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.values import row_digest
 from tidewater.operators.clean import rename_columns
 from tidewater.session import path_exists
-from tidewater.sources.tables import EXPORT, RAW_UNIT, UNIT
+from tidewater.sources.csv import CSV_OPTIONS, read_csv
+from tidewater.sources.snapshots import write_next
+from tidewater.sources.tables import EXPORT, FILE_UNIT, RAW_UNIT, RESULTS_SCHEMA, UNIT
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField(EXPORT, T.StringType()),
@@ -35,7 +37,6 @@ def read_exports(spark: SparkSession, paths: Sequence[str], schema: T.StructType
     """
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        from tidewater.sources.csv import CSV_OPTIONS
         reader = reader.options(**CSV_OPTIONS).options(multiLine="true", enforceSchema="false")
     df = reader.load(list(paths))
     if source_col not in schema.fieldNames():
@@ -43,6 +44,45 @@ def read_exports(spark: SparkSession, paths: Sequence[str], schema: T.StructType
     return df
 
 
+def read_export_file(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read one headed CSV export (a file or a folder of parts), matching columns by name.
+
+    The header may list the columns of ``schema`` in any order. One that lacks a column,
+    adds one or names one twice is refused with an error that names the file.
+    """
+    header = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path).columns
+    if sorted(header) != sorted(schema.fieldNames()):
+        lacks, adds = sorted(set(schema.fieldNames()) - set(header)), sorted(set(header) - set(schema.fieldNames()))
+        raise ValueError(f"the header of {path} doesn't fit: it lacks {lacks} and adds {adds}")
+    # Every further part's header is compared with the first one's while it is read.
+    rows = read_csv(spark, path, T.StructType([schema[c] for c in header]), enforce_schema=False)
+    return rows.select(*[f"`{c}`" for c in schema.fieldNames()])
+
+
+def merge_export_files(spark: SparkSession, files: Mapping[str, str], folder: str) -> DataFrame:
+    """Merge downloaded export files (name -> path) into one written results table.
+
+    All headers are checked before any row is read. Rows are counted per file as they are
+    read, and the counts are written beside the table with the number of merged rows; the
+    merge fails if they differ.
+    """
+    fields = [T.StructField(FILE_UNIT, f.dataType) if f.name == RAW_UNIT else f for f in RESULTS_SCHEMA if f.name != EXPORT]
+    merged, counts = None, {name: Observation() for name in files}
+    for name, path in files.items():
+        rows = read_export_file(spark, path, T.StructType(fields)).observe(counts[name], F.count(F.lit(1)).alias("rows"))
+        rows = rename_columns(rows, {FILE_UNIT: UNIT}).withColumn(EXPORT, F.lit(name))
+        merged = rows if merged is None else merged.unionByName(rows)
+    if merged is None:
+        raise ValueError("there is no export file to merge")
+    table = write_next(spark, f"{folder}/results", merged)
+    total = table.count()
+    audit = [(name, seen.get["rows"], total) for name, seen in counts.items()]
+    spark.createDataFrame(audit, f"{EXPORT} string, file_rows long, merged_rows long").write.mode("overwrite").json(f"{folder}/audit")
+    if sum(rows for _, rows, _ in audit) != total:
+        raise RuntimeError(f"the merged table has {total} rows, which is not the sum over its files; see {folder}/audit")
+    return table
+
+
 def consolidate(merged: DataFrame, source_col: str = EXPORT) -> tuple[DataFrame, DataFrame]:
     """The consolidated table (duplicates kept, unit column renamed) and its audit.
 

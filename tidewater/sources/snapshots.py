@@ -38,9 +38,9 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return None if number is None else spark.read.parquet(_snapshot(root, number))
 
 
-def write_next(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as the next snapshot and return it read back."""
+def write_next(spark: SparkSession, root: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as the next snapshot, in a folder per ``partition_by`` value, and return it read back."""
     number = latest_snapshot(spark, root)
     path = _snapshot(root, 0 if number is None else number + 1)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, partitionBy=partition_by)
     return spark.read.parquet(path)

@@ -70,6 +70,8 @@ SCHEMAS = {
 }
 
 RAW_UNIT = "ResultMeasureUnitCode"
+#: The unit column's header in downloaded export files.
+FILE_UNIT = "ResultMeasure/MeasureUnitCode"
 UNIT = "ResultMeasureUnits"
 DATE = "ActivityStartDate"
 SITE = "MonitoringLocationIdentifier"
