@@ -61,9 +61,12 @@ def prepare_samples(results: DataFrame, preset: P.Preset = P.STATE_MEAN) -> Data
     Columns: ActivityStartDate, MonitoringLocationIdentifier, temperature, conductance,
     oxygen, storm, pH (all measures float).
     """
-    samples = read_samples(pivot_samples(filter_results(results)), preset)
-    samples = keep_ranges(samples, preset.bounds)
-    return require(samples, [P.LABEL])
+    return keep_plausible(unbounded_samples(results, preset), preset)
+
+
+def keep_plausible(samples: DataFrame, preset: P.Preset = P.STATE_MEAN) -> DataFrame:
+    """Samples within the preset's bounds that have a pH."""
+    return require(keep_ranges(samples, preset.bounds), [P.LABEL])
 
 
 def unbounded_samples(results: DataFrame, preset: P.Preset = P.STATE_MEAN) -> DataFrame:

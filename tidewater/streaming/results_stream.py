@@ -24,8 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.values import row_digest
 from tidewater.operators.clean import rename_columns
+from tidewater.plans.samples import keep_plausible, unbounded_samples
 from tidewater.session import path_exists
-from tidewater.sources.tables import (DATE, EXPORT, LOADED, NAME, RAW_UNIT, RESULT_ID, RESULTS_SCHEMA,
+from tidewater.sources.tables import (DATE, EVENT, EXPORT, LOADED, NAME, RAW_UNIT, RESULT_ID, RESULTS_SCHEMA,
                                       SITE, UNIT)
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -112,6 +113,22 @@ def daily_site_counts_stream(spark: SparkSession, landing: str, out: str, checkp
     return read_latest(spark, out, [DATE, SITE], [DATE, SITE, "results", "characteristics"])
 
 
+def clean_samples_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                         files_per_batch: int = 1) -> DataFrame:
+    """The clean samples of all results received so far, corrected as late rows arrive.
+
+    The state holds each sample's first value per measure with its place in the order, so a
+    row counts alike whenever it comes. Each batch writes the samples it touched, those that
+    fail the bounds too: the latest entry decides, so a sample can go and come back.
+    """
+    use_rocksdb_state(spark)
+    samples = unbounded_samples(results_stream(spark, landing, files_per_batch=files_per_batch))
+    query = (samples.writeStream.outputMode("update").foreachBatch(_write_batch_partition(out))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    _run(query)
+    return keep_plausible(read_latest(spark, out, [DATE, SITE], samples.columns)).withColumnRenamed("storm", EVENT)
+
+
 def read_latest(spark: SparkSession, changes: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The current table of a change log written per batch: the latest batch's row per key."""
     if not path_exists(spark, changes):
