@@ -261,6 +261,33 @@ def test_toxicity_finds_misspelled_terms_and_spares_clean_texts(spark, docs, non
     assert toxicity.score_toxicity(none, model).count() == 0
 
 
+def test_toxicity_finds_short_and_masked_misspellings_but_not_clean_neighbours(spark):
+    terms, neighbours = ["glorb", "snerf", "quib", "grumblefink"], ["glory", "serf", "quip"]  # invented insults, and words close to them
+    rng = random.Random(4)
+
+    def text(i, chosen):
+        words = prose(i, 60).split()
+        for at in rng.sample(range(60), 4):
+            words[at] = rng.choice(chosen)
+        return " ".join(words)
+
+    rows = [(i, text(i, terms if i % 5 == 0 else neighbours), int(i % 5 == 0)) for i in range(500)]
+    only = {
+        900: ["golrb", "snrf", "quiib", "snerrf"],
+        901: ["gl*rb,", "sn3rf!", "qu1b", "gl-orb"],
+        902: ["gr*mblefink", "grumbl3finks", "(grumb1efink)", "gurmblefink"],
+        903: neighbours,
+    }
+    rows += [(i, text(i, words), None) for i, words in only.items()]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity_model(df.drop("toxic"), df.drop("text"), F.col("doc_id") % 4 != 2)
+    found = by_id(toxicity.score_toxicity(df, model))
+    assert [found[i]["predicted"] for i in only] == [1, 1, 1, 0]
+    assert all(found[i]["predicted"] == toxic for i, _, toxic in rows[:500])
+    assert all(model.terms.kind(w) == toxicity.MISSPELLED for i in (900, 901, 902) for w in only[i])
+    assert not any(map(model.terms.kind, [*neighbours, "river", "glorious", "12", "--", ""]))
+
+
 def test_saved_steps_keep_their_schema(none):
     assert tables.saved(none, "empty").dtypes == none.dtypes
     assert os.environ["TOKENIZER_DIR"]

@@ -1,7 +1,9 @@
 """Toxicity scores from a learned lexicon, matched with misspellings and read in context.
 
 The lexicon holds word stems that labelled toxic texts use far more often than others. A
-Levenshtein automaton is run along the lexicon's trie, so misspelled terms are found too.
+Levenshtein automaton is run along the lexicon's trie, so terms with one letter left out,
+added, replaced (also by a digit or symbol) or swapped with the next are found too. Words
+that clean texts use are spared, however close they are to a term.
 Windows of words around each hit tell quoted terms from abuse, and a logistic regression
 on the labelled texts weighs it all.
 """
@@ -10,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,36 +25,60 @@ from tidewater.llm.tables import with_text_columns, word_codes
 
 LETTERS = re.compile(r"[^\W\d_]+")
 QUOTES = '"“”„«»‹›'
-#: Stems have so many letters, and one edit is allowed from FUZZY_LETTERS on.
-STEM_LETTERS, FUZZY_LETTERS = range(3, 11), 6
+#: From its first letter or digit to its last, a word as it is written.
+UNSPLIT = re.compile(r"[^\W_](?:.*[^\W_])?", re.DOTALL)
+#: Stems have so many letters, and one edit is allowed from FUZZY_LETTERS on. Shorter stems
+#: are close to too many words, so there an edit is allowed in whole words of WORD_LETTERS.
+STEM_LETTERS, FUZZY_LETTERS, WORD_LETTERS = range(3, 11), 6, 4
+#: Follows the last letter of a word.
+END = "\0"
+#: Terms are so many times likelier in toxic texts than in clean ones.
+LEAST_ODDS = 20
 #: Words on each side of a hit that count as its context.
 WINDOW = 10
 EXACT, MISSPELLED = 1, 2
 
 
+def readings(word: str) -> list[str]:
+    """The runs of letters in a word, and the word unsplit if digits or symbols are inside it."""
+    runs = LETTERS.findall(word)
+    if runs and runs[0] != word:
+        unsplit = UNSPLIT.search(word).group()
+        if unsplit not in runs:
+            runs.append(unsplit)
+    return runs
+
+
 class TermAutomaton:
-    """Finds words that begin with a stem, or with one that is a single edit away.
+    """Finds words that begin with a stem, or with a long one that is a single edit away.
+
+    Also finds those a single edit away from one of ``words`` as a whole. An edit leaves out,
+    adds or replaces a letter or swaps two neighbours. Words whose ``resemblance`` is among
+    the ``spared`` never count as misspelled.
 
     A state is the set of trie nodes that the letters so far can stand for, each with the
-    edits used. States are worked out when first met and then kept.
+    edits used, or with the letter that has to come next to complete a swap. States are
+    worked out when first met and then kept.
     """
 
-    def __init__(self, stems: Iterable[str]):
+    def __init__(self, stems: Iterable[str], words: Iterable[str] = (), spared: Iterable[str] = ()):
+        self.spared = frozenset(spared)
         self.next: list[dict[str, int]] = [{}]
-        self.ends: list[bool] = [False]
+        #: The edits allowed to a term that ends at the node, -1 if none ends there.
+        self.ends: list[int] = [-1]
         self.fuzzy: list[bool] = [False]
-        for stem in stems:
+        for term, edits in [*((s, int(len(s) >= FUZZY_LETTERS)) for s in stems), *((w + END, 1) for w in words)]:
             at, path = 0, [0]
-            for c in stem:
+            for c in term:
                 if c not in self.next[at]:
                     self.next[at][c] = len(self.next)
                     self.next.append({})
-                    self.ends.append(False)
+                    self.ends.append(-1)
                     self.fuzzy.append(False)
                 at = self.next[at][c]
                 path.append(at)
-            self.ends[at] = True
-            for node in path if len(stem) >= FUZZY_LETTERS else []:
+            self.ends[at] = edits
+            for node in path if edits else []:
                 self.fuzzy[node] = True
         self.states: dict[frozenset, dict] = {}
         self.start = self._state(frozenset([(0, 0)]))
@@ -60,39 +86,50 @@ class TermAutomaton:
     def _state(self, nodes: frozenset) -> dict:
         """Transitions by letter; under "" what a word that is here has matched so far."""
         if nodes not in self.states:
-            found = [EXACT + used for node, used in nodes if self.ends[node] and (not used or self.fuzzy[node])]
+            found = [EXACT + used for node, used in nodes if used in (0, 1) and used <= self.ends[node]]
             self.states[nodes] = {"": min(found, default=0), None: nodes}
         return self.states[nodes]
 
     def _step(self, state: dict, c: str) -> dict:
         reached = set()
         for node, used in state[None]:
+            if used not in (0, 1):
+                if used == c:
+                    reached.add((node, 1))
+                continue
             if c in self.next[node]:
                 reached.add((self.next[node][c], used))
             if not used and self.fuzzy[node]:
                 reached.add((node, 1))
-                for other in self.next[node].values():
+                for skipped, other in self.next[node].items():
                     reached.add((other, 1))
                     if c in self.next[other]:
                         reached.add((self.next[other][c], 1))
+                        reached.add((self.next[other][c], skipped))
         alive = frozenset((node, used) for node, used in reached if not used or (self.fuzzy[node] and (node, 0) not in reached))
         state[c] = self._state(alive)
         return state[c]
 
-    def match(self, word: str) -> int:
-        """EXACT, MISSPELLED or 0 for a lower-case word."""
-        state, best = self.start, 0
-        for c in word:
+    def resemblance(self, word: str) -> tuple[int, str]:
+        """EXACT, MISSPELLED or 0 for a lower-case word, and its beginning that matches, with END if that is all of it."""
+        state, best, part = self.start, 0, ""
+        for i, c in enumerate(word + END, 1):
             state = state.get(c) or self._step(state, c)
             found = state[""]
-            if found == EXACT:
-                return EXACT
-            best = best or found
-            if not state[None]:
-                return best
-        if not best and any(not used and self.fuzzy[node] and any(map(self.ends.__getitem__, self.next[node].values())) for node, used in state[None]):
-            return MISSPELLED
-        return best
+            if found and not best or found == EXACT:
+                best, part = found, (word + END)[:i]
+            if best == EXACT or not state[None]:
+                break
+        return best, part
+
+    def match(self, word: str) -> int:
+        """EXACT, MISSPELLED or 0 for a lower-case word; 0 for a spared one."""
+        found, part = self.resemblance(word)
+        return 0 if found == MISSPELLED and part in self.spared else found
+
+    def kind(self, word: str) -> int:
+        """The best match among the readings of a lower-case word."""
+        return min(filter(None, map(self.match, readings(word))), default=0)
 
 
 def hit_features(kinds: np.ndarray, quotes: np.ndarray) -> list[float]:
@@ -105,16 +142,17 @@ def hit_features(kinds: np.ndarray, quotes: np.ndarray) -> list[float]:
     quoted = (marks[hits + 1] > marks[before]) & (marks[after] > marks[hits])
     exact = kinds[hits] == EXACT
     together = np.searchsorted(hits, after) - np.searchsorted(hits, before)
-    direct, cited, misspelled = (exact & ~quoted).sum(), quoted.sum(), (~exact & ~quoted).sum()
+    # A misspelled term counts like any other; its own count lets the regression correct that.
+    direct, cited, misspelled = (~quoted).sum(), quoted.sum(), (~exact & ~quoted).sum()
     counts = [np.log1p(direct), np.log1p(misspelled), np.log1p(cited), np.log(together.max())]
     return [*map(float, counts), float(min(1, 20 * direct / len(kinds))), float(np.log1p(len(kinds)))]
 
 
 @dataclass
 class ToxicityModel:
-    """The lexicon and the regression's weights, bias first."""
+    """What finds the lexicon's terms, and the regression's weights, bias first."""
 
-    stems: list[str]
+    terms: TermAutomaton
     weights: np.ndarray
 
     def probability(self, features: np.ndarray) -> np.ndarray:
@@ -148,7 +186,7 @@ def choose_stems(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_c
         share = t / (t + c)
         evidence = t * np.log(share / base) + (c * np.log((1 - share) / (1 - base)) if c else 0)
         odds = (t + 0.5) / (n_toxic + 1) / ((c + 0.5) / (n_clean + 1))
-        return float(evidence) if share > base and odds >= 20 and evidence >= least else 0.0
+        return float(evidence) if share > base and odds >= LEAST_ODDS and evidence >= least else 0.0
 
     found = {s: e for s in toxic if (e := marks(s))}
     # A longer stem that covers nearly as many texts is the better one ...
@@ -159,20 +197,54 @@ def choose_stems(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_c
     return sorted(found, key=lambda s: (-found[s], s))[:most]
 
 
-def _features(docs: DataFrame, stems: list[str], text_column: str, returned: list[str]) -> DataFrame:
-    """Add ``_features`` (array of double) to the returned columns."""
+def _word_counts(texts: DataFrame, text_column: str, find: Callable[[str], list[str]]) -> list[tuple[str, int, int]]:
+    """What ``find`` names in the texts' lower-case words, and in how many toxic and clean texts."""
 
     def compute():
-        automaton = TermAutomaton(stems)
+        def run(texts: pa.Array) -> dict:
+            words, codes, starts = word_codes(texts)
+            named = [find(w.lower()) for w in words.to_pylist()]
+            some = np.array([bool(n) for n in named], dtype=bool)
+            own = (codes[a:b] for a, b in zip(starts, starts[1:]))
+            return {"_word": [list({w for c in np.unique(o[some[o]]) for w in named[c]}) for o in own]}
+
+        return run
+
+    found = with_text_columns(texts, text_column, "_word array<string>", compute, ["_toxic"])
+    counts = found.select("_toxic", F.explode("_word").alias("_word")).groupBy("_word")
+    return list(map(tuple, counts.agg(F.count_if(F.col("_toxic") == 1), F.count_if(F.col("_toxic") == 0)).collect()))
 
-        def kind(word: str) -> int:
-            return max((automaton.match(w) == EXACT for w in LETTERS.findall(word)), default=0) or max(
-                map(automaton.match, LETTERS.findall(word)), default=0
-            )
 
+def learn_terms(texts: DataFrame, stems: list[str], n_toxic: int, n_clean: int, text_column: str = "text") -> TermAutomaton:
+    """Add to the stems what tells their misspellings from other words, by texts with a ``_toxic`` label.
+
+    That is the whole words that short stems stand for in toxic texts, and what clean texts
+    hold that resembles a term.
+    """
+    short = frozenset(s for s in stems if len(s) < FUZZY_LETTERS)
+
+    def whole(word: str) -> list[str]:
+        return [w for w in LETTERS.findall(word) if len(w) >= WORD_LETTERS and any(w[:n] in short for n in range(STEM_LETTERS[0], FUZZY_LETTERS))]
+
+    words = sorted(w for w, toxic, _ in _word_counts(texts, text_column, whole) if toxic)
+    terms = TermAutomaton(stems, words)
+
+    def close(word: str) -> list[str]:
+        return [part for found, part in map(terms.resemblance, readings(word)) if found == MISSPELLED]
+
+    def usual(toxic: int, clean: int) -> bool:
+        return clean > 0 and (toxic + 0.5) / (n_toxic + 1) < LEAST_ODDS * (clean + 0.5) / (n_clean + 1)
+
+    return TermAutomaton(stems, words, [w for w, toxic, clean in _word_counts(texts, text_column, close) if usual(toxic, clean)])
+
+
+def _features(docs: DataFrame, terms: TermAutomaton, text_column: str, returned: list[str]) -> DataFrame:
+    """Add ``_features`` (array of double) to the returned columns."""
+
+    def compute():
         def run(texts: pa.Array) -> dict:
             words, codes, starts = word_codes(texts)
-            kinds = np.array([kind(w.lower()) for w in words.to_pylist()], dtype=np.int8)
+            kinds = np.array([terms.kind(w.lower()) for w in words.to_pylist()], dtype=np.int8)
             quotes = pc.match_substring_regex(words, f"[{QUOTES}]").to_numpy(zero_copy_only=False)
             return {"_features": [hit_features(kinds[codes[a:b]], quotes[codes[a:b]]) for a, b in zip(starts, starts[1:])]}
 
@@ -217,14 +289,15 @@ def train_toxicity_model(
     try:
         n_toxic, n_clean = known.agg(F.count_if(F.col("_toxic") == 1), F.count_if(F.col("_toxic") == 0)).first()
         if not n_toxic or not n_clean:
-            return ToxicityModel([], np.array([0.0 if n_toxic == n_clean else 3.0 if n_toxic else -3.0, *[0.0] * 6]))
+            return ToxicityModel(TermAutomaton([]), np.array([0.0 if n_toxic == n_clean else 3.0 if n_toxic else -3.0, *[0.0] * 6]))
         toxic = _stem_counts(known.filter("_toxic = 1"), text_column, at_least=4)
         clean = _stem_counts(known.filter("_toxic = 0"), text_column, frozenset(toxic))
         stems = choose_stems(toxic, clean, n_toxic, n_clean)
-        rows = _features(known, stems, text_column, ["_toxic"]).collect()
+        terms = learn_terms(known, stems, n_toxic, n_clean, text_column)
+        rows = _features(known, terms, text_column, ["_toxic"]).collect()
     finally:
         known.unpersist()
-    return ToxicityModel(stems, fit_regression(np.array([r["_features"] for r in rows]), np.array([r["_toxic"] for r in rows])))
+    return ToxicityModel(terms, fit_regression(np.array([r["_features"] for r in rows]), np.array([r["_toxic"] for r in rows])))
 
 
 def score_toxicity(
@@ -236,7 +309,7 @@ def score_toxicity(
     these names are replaced, and repeated rows score alike.
     """
     returned = [c for c in (returned or docs.columns) if c.lower() not in ("score", "predicted", "_features")]
-    found = _features(docs, model.stems, text_column, returned)
+    found = _features(docs, model.terms, text_column, returned)
     bias, *weights = map(float, model.weights)
     total = F.lit(bias)
     for i, w in enumerate(weights):
