@@ -20,8 +20,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str, min_score: float = 0.5) -> DataFrame:
-    """Drop documents whose language can't be told, with a score below ``min_score``."""
+    """Drop documents whose language can't be told, with a score below ``min_score``.
+
+    The languages are learned from the documents that state theirs. If none does, all
+    documents with a letter stay.
+    """
     model = language.train_language_model(docs, F.lit(True))
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     renamed = docs.withColumnsRenamed({"score": "_score", "lang_pred": "_lang_pred"})
     found = language.identify_language(renamed, model).filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= min_score))
     return found.drop("score", "lang_pred").withColumnsRenamed({"_score": "score", "_lang_pred": "lang_pred"}).select(*docs.columns)

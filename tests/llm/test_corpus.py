@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.llm.test_bpe import content
 from tidewater.llm import components, exact_dedup, language, packing, piece_counts, quality, sharding, simhash, tables, tokenize, toxicity, warc
 
@@ -288,6 +289,12 @@ def test_toxicity_finds_short_and_masked_misspellings_but_not_clean_neighbours(s
     assert not any(map(model.terms.kind, [*neighbours, "river", "glorious", "12", "--", ""]))
 
 
+def test_documents_stay_if_none_states_its_language(spark):
+    rows = [(1, prose(1, 20), None, "x"), (2, "été", None, "x"), (3, "123 !", None, "x"), (4, "", None, "x"), (5, None, None, "x")]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(map(tuple, kept.collect())) == rows[:2]
+
+
 def test_saved_steps_keep_their_schema(none):
     assert tables.saved(none, "empty").dtypes == none.dtypes
     assert os.environ["TOKENIZER_DIR"]
