@@ -39,10 +39,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    copies = tables.saved(groups.filter("doc_id <> component_id").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies.
+
+    Ids may be missing or shared by several texts, so rows are told apart by a number of
+    their own. It is saved, as it could change if it were worked out again.
+    """
+    numbered = tables.saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    keyed = numbered.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    groups = simhash.near_duplicates(keyed, id_column="_key", shingle_words=3, max_bits=2)
+    copies = tables.saved(groups.filter("_key <> component_id").select("_key._row"), "near-copies")
+    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

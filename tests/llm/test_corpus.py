@@ -295,6 +295,17 @@ def test_documents_stay_if_none_states_its_language(spark):
     assert sorted(map(tuple, kept.collect())) == rows[:2]
 
 
+def test_near_copies_go_by_row_where_ids_are_shared_or_missing(spark):
+    first, second, third = prose(1, 80), prose(2, 80), prose(3, 80)
+    rows = [(2, first.upper()), (2, second), (1, first), (None, first.title()), (None, third), (None, third.upper()), (7, third.title())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, first), (2, second), (7, third.title())]
+    nameless = corpus_pipeline.drop_near_copies(spark, docs.filter("doc_id IS NULL"), "").collect()
+    assert sorted(r["text"].lower() for r in nameless) == sorted([first, third])
+
+
 def test_saved_steps_keep_their_schema(none):
     assert tables.saved(none, "empty").dtypes == none.dtypes
     assert os.environ["TOKENIZER_DIR"]
