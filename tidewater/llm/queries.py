@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact_dedup, language, packing, piece_counts, quality, sharding, simhash, tables, tokenize, toxicity, warc
+from tidewater.llm import exact_dedup, language, neighbours, packing, piece_counts, quality, sharding, simhash, tables, tokenize, toxicity, warc
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,3 +119,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality.judge_quality(_documents(spark, folder), returned=["doc_id"])
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest embeddings, by inner product, of every one whose id is divisible by 20."""
+    found = neighbours.nearest_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0, k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
