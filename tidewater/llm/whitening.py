@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import Matrices
@@ -106,6 +107,7 @@ def whiten(vectors: DataFrame, vector_column: str = "embedding", components: int
     indexed = kept.select(F.col("_row").alias("index"), array_to_vector(centred).alias("vector"))
     columns = min(width, COLUMNS_PER_BLOCK)
     rows = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(indexed, "vector"), n, width).toBlockMatrix(ROWS_PER_BLOCK, columns)
+    rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     found, axes = np.linalg.eigh(scatter(rows) / n)
     found, axes = found[::-1], axes[:, ::-1]
@@ -121,6 +123,7 @@ def whiten(vectors: DataFrame, vector_column: str = "embedding", components: int
     projected = rows.multiply(BlockMatrix(spark.sparkContext.parallelize(blocks, 1), columns, len(used), width, len(used)))
     projected = callMLlibFunc("getIndexedRows", projected.toIndexedRowMatrix()._java_matrix_wrapper._java_model)
     projected = saved(projected.select(F.col("index").alias("_row"), vector_to_array("vector").alias("whitened")), "whitened")
+    rows._java_matrix_wrapper._java_model.blocks().unpersist(False)
 
     again = projected.select(F.col("_row").alias("index"), array_to_vector("whitened").alias("vector"))
     again = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(again, "vector"), n, len(used)).toBlockMatrix(ROWS_PER_BLOCK, len(used))
