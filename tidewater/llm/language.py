@@ -21,10 +21,16 @@ from tidewater.llm.tables import text_slices, with_text_columns
 
 BUCKETS = 1 << 14
 MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and number signs such as ``²`` that count as word characters too.
+LETTER_LIKE = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
+def has_letter(text: str) -> bool:
+    """Whether the text has a letter of any script."""
+    return any(found.group().isalpha() for found in LETTER_LIKE.finditer(text))
+
+
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of a lower-cased text's n-grams, and how often each occurs."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
@@ -68,15 +74,15 @@ class LanguageModel:
     bias: np.ndarray
     temperature: float = 1.0
 
-    def features(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The text's buckets and their TF-IDF weights, of length one together."""
-        used, counts = ngram_counts(text)
+    def features(self, used: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The TF-IDF weights of a text's buckets, of length one together."""
         values = (1 + np.log(counts)) * self.idf[used]
-        return used, values / max(float(np.linalg.norm(values)), 1e-12)
+        return values / max(float(np.linalg.norm(values)), 1e-12)
 
     def probabilities(self, text: str) -> np.ndarray:
         """The calibrated probability of each language."""
-        used, values = self.features(text)
+        used, counts = ngram_counts(text)
+        values = self.features(used, counts)
         return _softmax((values @ self.weights[used] + self.bias) / self.temperature)
 
 
@@ -86,7 +92,7 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def fit_language_model(
-    texts: list[str],
+    grams: list[tuple[np.ndarray, np.ndarray]],
     labels: list[str],
     idf: np.ndarray,
     epochs: int = 3,
@@ -95,10 +101,10 @@ def fit_language_model(
     l1: float = 0.02,
     l2: float = 0.02,
 ) -> LanguageModel:
-    """Train on labelled texts; every fifth only sets the temperature."""
+    """Train on the n-gram counts of labelled texts; every fifth only sets the temperature."""
     languages = sorted(set(labels))
     model = LanguageModel(languages, idf, np.zeros((BUCKETS, len(languages))), np.zeros(len(languages)))
-    rows = [model.features(t) for t in texts]
+    rows = [(used, model.features(used, counts)) for used, counts in grams]
     wanted = np.array([languages.index(x) for x in labels], dtype=np.int64)
     held = np.arange(len(rows)) % 5 == 4
     sums, squares = np.zeros_like(model.weights), np.zeros_like(model.weights)
@@ -132,15 +138,29 @@ def train_language_model(
     """Train on at most ``max_rows`` labelled rows for which ``train_on`` holds.
 
     The rows are those with the smallest hashes of their ids, so a sample of all that
-    qualify. IDF weights come from every text. Without a labelled row there is no model.
+    qualify; of rows that share an id one is taken, and those without an id aren't. IDF
+    weights come from every row that qualifies, and nothing is learned from others.
+    Without a row to learn from, as in an empty table, there is no model.
     """
     labelled = docs.filter(train_on & F.col(lang_column).isNotNull() & F.col(text_column).isNotNull())
-    # The ids are chosen without their texts, so no task sends more than ids to the driver.
-    chosen = labelled.select(id_column).orderBy(F.xxhash64(id_column), id_column).limit(max_rows).distinct()
-    sample = labelled.join(F.broadcast(chosen), id_column).select(text_column, lang_column).limit(max_rows).collect()
-    if not sample:
+    labelled = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
+    # The ids are chosen without their texts, and only n-gram counts of these reach the driver.
+    chosen = labelled.filter("id is not null").select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(max_rows)
+    sample = labelled.join(F.broadcast(chosen), "id").groupBy("id").agg(F.min(F.struct("lang", "text")).alias("row"))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                grams = [ngram_counts(text) for text in part.column("text").to_pylist()]
+                packed = [[a.astype(np.uint32).tobytes() for a in arrays] for arrays in zip(*grams)]
+                yield pa.RecordBatch.from_arrays([part.column("place"), part.column("lang"), *map(pa.array, packed)], names=["place", "lang", "used", "counts"])
+
+    rows = sample.select(F.xxhash64("id").alias("place"), "row.lang", "row.text")
+    found = sorted(rows.mapInArrow(count, "place long, lang string, used binary, counts binary").collect())
+    if not found:
         return None
-    return fit_language_model([r[0] for r in sample], [r[1] for r in sample], inverse_document_frequencies(docs, text_column))
+    grams = [(np.frombuffer(used, np.uint32), np.frombuffer(counts, np.uint32)) for _, _, used, counts in found]
+    return fit_language_model(grams, [lang for _, lang, _, _ in found], inverse_document_frequencies(labelled, "text"))
 
 
 def identify_language(
@@ -149,7 +169,9 @@ def identify_language(
     """Add ``lang_pred`` and ``score`` (its probability) to the ``returned`` columns.
 
     Texts that are NULL or have no letter are ``und`` with score 0, as are all without a
-    model. Columns of ``docs`` with these names are replaced.
+    model. Of languages that are equally likely the first by name is taken, so repeated rows
+    get the same. Columns of ``docs`` with these names are replaced, and an empty table
+    gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -157,7 +179,7 @@ def identify_language(
         model = shared.value
 
         def predict(text: str) -> tuple[str, float]:
-            if model is None or not LETTER.search(text):
+            if model is None or not has_letter(text):
                 return UNDETERMINED, 0.0
             found = model.probabilities(text)
             best = int(found.argmax())
