@@ -60,20 +60,29 @@ def _counts(keys: DataFrame, bounds: list[int]) -> tuple[list[int], list[int]]:
     return list(accumulate(s for s, _ in each)), list(accumulate(r for _, r in each))
 
 
-def find_bounds(keys: DataFrame, wanted: list[int], tolerance: list[int], total: int, rows: int) -> list[tuple[int, int]]:
+def find_bounds(
+    keys: DataFrame, wanted: list[int], allowed: int, total: int, rows: int, by_rows: bool = False, together: int = 0
+) -> list[tuple[int, int]]:
     """For each wanted number of bytes the key below which about as many lie, and its rows.
 
-    Bounds between different texts are tried first, so copies are parted only where no
-    such bound is within the tolerance. If none is, the nearest possible bound is taken.
+    ``by_rows`` asks for numbers of rows instead. A bound may miss its number by ``allowed``.
+    Bounds between different texts are tried first. Where none is near enough, the copies of
+    one text are parted, but only if they hold more than ``together``; else the nearest
+    bound beside them is taken.
     """
+    measure = 2 if by_rows else 1
     # Below and above every wanted place: a key, the bytes and the rows below it.
-    around = [((0, 0, 0), (4 * HALF * HALF, total, rows)) for _ in wanted]
+    around = [((0, 0, 0), (4 * HALF * HALF - 1, total, rows)) for _ in wanted]
     while True:
         probes: set[int] = set()
-        for (low, high), want, allowed in zip(around, wanted, tolerance):
-            near = min(abs(low[1] - want), abs(high[1] - want))
-            if near > allowed and high[2] - low[2] > 1 and high[0] - low[0] > 1:
-                unit = 2 * HALF if high[0] - low[0] > 2 * HALF else 1
+        for (low, high), want in zip(around, wanted):
+            near = min(abs(low[measure] - want), abs(high[measure] - want))
+            width = high[0] - low[0]
+            one_text = width <= 2 * HALF
+            # A narrower range lies within a text that is being parted.
+            stays_whole = 2 * HALF - 1 <= width <= 2 * HALF and high[measure] - low[measure] <= together
+            if near > allowed and high[2] - low[2] > 1 and width > 1 and not stays_whole:
+                unit = 1 if one_text else 2 * HALF
                 first, last = low[0] // unit + 1, -(-high[0] // unit) - 1
                 step = max(1, -(-(last - first + 1) // PROBES))
                 probes.update(k * unit for k in range(first, last + 1, step))
@@ -82,10 +91,13 @@ def find_bounds(keys: DataFrame, wanted: list[int], tolerance: list[int], total:
         bounds = sorted(probes)
         known = list(zip(bounds, *_counts(keys, bounds)))
         around = [
-            (max([low, *(k for k in known if low[0] < k[0] < high[0] and k[1] <= want)]), min([high, *(k for k in known if low[0] < k[0] < high[0] and k[1] > want)]))
+            (
+                max([low, *(k for k in known if low[0] < k[0] < high[0] and k[measure] <= want)]),
+                min([high, *(k for k in known if low[0] < k[0] < high[0] and k[measure] > want)]),
+            )
             for (low, high), want in zip(around, wanted)
         ]
-    return [(best[0], best[2]) for best in (min(pair, key=lambda k: abs(k[1] - want)) for pair, want in zip(around, wanted))]
+    return [(best[0], best[2]) for best in (min(pair, key=lambda k: abs(k[measure] - want)) for pair, want in zip(around, wanted))]
 
 
 def shard_by_bytes(
@@ -95,15 +107,17 @@ def shard_by_bytes(
     text_column: str = "text",
     size_column: str | None = None,
     tolerance: float = 0.001,
+    parted_share: float = 0.1,
     part_rows: int = 500_000,
 ) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot``, the document's place there from 0 without gaps.
 
     The shards' bytes differ by about ``tolerance`` of a shard, or by the size of one
     document where documents are larger than that. A document counts the UTF-8 bytes of its
-    text plus one, or ``size_column``. Equal texts lie side by side, so copies share a shard
-    but where a boundary has to part them. NULL texts are empty, NULL ids come first, and
-    repeated rows lie together. Columns of ``docs`` with the two names are replaced.
+    text plus one, or ``size_column``. Copies of a text share a shard, which then differs by
+    their size; only those that hold over ``parted_share`` of a shard together are parted. NULL texts are empty, NULL ids come first, and
+    repeated rows lie together. Columns of ``docs`` with the two names are replaced. An
+    empty table gives an empty result.
     """
     docs = docs.drop("shard", "slot")
     size = F.col(size_column) if size_column else F.coalesce(F.octet_length(text_column), F.lit(0)) + 1
@@ -114,20 +128,21 @@ def shard_by_bytes(
     keys = saved(keyed.select("_h", "_i", size.cast("long").alias("_size")), "shard-keys")
     total, rows = keys.agg(F.coalesce(F.sum("_size"), F.lit(0)), F.count(F.lit(1))).first()
 
-    # Each shard is sorted in several parts; only the shards' own bounds need be exact.
-    parts = max(1, -(-rows // (shards * part_rows)))
-    wanted = [total * i // (shards * parts) for i in range(1, shards * parts)]
-    allowed = [int(total / shards * (tolerance if i % parts == 0 else 0.2 / parts)) for i in range(1, shards * parts)]
-    found = [(0, 0), *find_bounds(keys, wanted, allowed, total, rows)]
+    even = [total * i // shards for i in range(1, shards)]
+    edges = [(0, 0), *find_bounds(keys, even, int(total / shards * tolerance), total, rows, together=int(total / shards * parted_share))]
+    # Each shard is sorted in parts of about as many rows; these may part copies, as they are put together again.
+    ends = [*(below for _, below in edges[1:]), rows]
+    inner = [at for (_, start), end in zip(edges, ends) for at in range(start + part_rows, end - part_rows // 2, part_rows)]
+    found = sorted({*edges, *find_bounds(keys, inner, part_rows // 5, total, rows, by_rows=True)})
     bounds = [b for b, _ in found]
-    first_rows = [below for _, below in found]
+    shard_of = [sum(edge <= b for edge, _ in edges) - 1 for b in bounds]
 
     @F.pandas_udf("int")
     def part_of(h: pd.Series, i: pd.Series) -> pd.Series:
         return pd.Series(places(bounds, h.to_numpy(), i.to_numpy()) - 1)
 
     offsets = docs.sparkSession.createDataFrame(
-        [(i, i // parts, first_rows[i] - first_rows[i // parts * parts]) for i in range(len(bounds))], "_part int, shard int, _first long"
+        [(i, shard, below - edges[shard][1]) for i, (shard, (_, below)) in enumerate(zip(shard_of, found))], "_part int, shard int, _first long"
     )
     within = Window.partitionBy("_part").orderBy("_h", "_i")
     placed = keyed.withColumn("_part", part_of("_h", "_i")).withColumn("_n", F.row_number().over(within))
