@@ -34,10 +34,12 @@ def write_archives(
     url_column: str = "url",
     html_column: str = "html",
     min_revisit_bytes: int = 1000,
-    records_per_file: int = 10_000,
+    file_bytes: int = 64 << 20,
 ) -> None:
     """Write one WARC record per page to new files under ``path``.
 
+    A file's payloads add up to ``file_bytes`` at most, unless it holds a single larger one.
+
     Of captures with equal payloads of ``min_revisit_bytes`` or more, the one with the
     largest id holds the payload and the others are revisit records that refer to it.
     NULL payloads are empty, NULL URLs are named after the record, and white space in URLs
@@ -47,7 +49,7 @@ def write_archives(
         F.col(id_column).alias("id"),
         F.coalesce(F.col(url_column), F.format_string("urn:page:%s", F.col(id_column))).alias("url"),
         F.coalesce(F.col(html_column), F.lit("")).alias("html"),
-        F.date_format(captured_at, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+        _utc(captured_at).alias("date"),
     ).withColumns({"digest": F.sha1("html"), "size": F.octet_length("html")})
     holders = rows.filter(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.max("id").alias("holder"), F.count(F.lit(1)).alias("n"))
     holders = saved(holders.filter("n > 1").select("digest", "holder"), "payload-holders")
@@ -69,7 +71,19 @@ def write_archives(
         # A record ends with two line ends; the text writer adds the last character.
         F.lit("\r\n\r"),
     )
-    rows.select(record.alias("value")).write.option("lineSep", "\n").option("maxRecordsPerFile", records_per_file).text(path)
+    # Records of about the same size share files, and so many rows of a task that they fit one.
+    room = F.lit(8192) * F.pow(F.lit(8), F.ceil(F.greatest(F.log(8.0, F.col("size") / 8192), F.lit(0.0)))).cast("long")
+    number = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    batch = F.concat_ws("-", room, F.floor(number / F.greatest(F.floor(F.lit(file_bytes) / room), F.lit(1))))
+    rows.select(record.alias("value"), batch.alias("batch")).write.partitionBy("batch").option("lineSep", "\n").text(path)
+
+
+def _utc(moment: Column) -> Column:
+    """A time as ``yyyy-MM-ddTHH:mm:ssZ``, whatever the session's time zone."""
+    seconds = F.floor(F.unix_micros(moment.cast("timestamp")) / 1_000_000)
+    day = F.date_from_unix_date(F.floor(seconds / 86_400).cast("int")).cast("string")
+    hour, minute, second = (F.pmod(F.floor(seconds / size), F.lit(count)) for size, count in ((3600, 24), (60, 60), (1, 60)))
+    return F.format_string("%sT%02d:%02d:%02dZ", day, hour, minute, second)
 
 
 def read_records(content: bytes, file: str) -> Iterator[tuple]:
@@ -141,9 +155,11 @@ def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
             place //= 2
 
 
-def capture_index(spark: SparkSession, path: str) -> DataFrame:
+def capture_index(spark: SparkSession, path: str, range_entries: int = 100_000) -> DataFrame:
     """Read archives into their index, ordered by URL key, capture time and record id.
 
+    Runs are merged in ranges of about ``range_entries`` entries, each in a task of its own.
+
     One row per record, with its place in the archives. ``payload_bytes`` and
     ``payload_digest`` are those of the full payload, for revisits too; ``refers_to`` names
     the record that holds it. Archives without records give an empty index.
@@ -175,7 +191,8 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
             yield _batch(part, schema)
 
     key = ["url_key", "captured_at", "record_id"]
-    return entries.repartitionByRange(*key).sortWithinPartitions("file", *key).mapInArrow(merge, schema)
+    ranges = max(-(-entries.count() // range_entries), spark.sparkContext.defaultParallelism)
+    return entries.repartitionByRange(ranges, *key).sortWithinPartitions("file", *key).mapInArrow(merge, schema)
 
 
 def _batch(entries: list[tuple], schema: T.StructType) -> pa.RecordBatch:
