@@ -1,7 +1,8 @@
 """A training corpus from raw documents: clean, identify, deduplicate and pack.
 
 ``STAGES`` lists the steps in order. Each takes the session, the documents that the step
-before kept, and the folder of input tables. All but the last return documents.
+before kept, and the folder of input tables. All but the last return documents with all
+their columns as they were. Without documents every stage returns an empty table.
 """
 
 from __future__ import annotations
@@ -14,9 +15,26 @@ from pyspark.sql import functions as F
 from tidewater.llm import exact_dedup, language, packing, quality, simhash, tables
 
 
+def _set_aside(docs: DataFrame, *names: str) -> DataFrame:
+    """The ``names`` alone, and the whole row but for its text as ``_row``.
+
+    So the columns that a stage adds can't replace any that the documents already have.
+    """
+    rest = [c for c in docs.columns if c != "text"]
+    return docs.select(*names, F.struct(*rest).alias("_row"))
+
+
+def _brought_back(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows that were set aside, with the columns of ``docs``."""
+    return kept.select(*[F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the base rules or that the voting rules find to be junk."""
-    return quality.judge_quality(docs).filter("kept").select(*docs.columns)
+    """Drop documents that fail the base rules or that the voting rules find to be junk.
+
+    NULL and empty texts go; repeated rows stay or go together.
+    """
+    return _brought_back(quality.judge_quality(_set_aside(docs, "text")).filter("kept"), docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str, min_score: float = 0.5) -> DataFrame:
@@ -28,9 +46,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str, min_
     model = language.train_language_model(docs, F.lit(True))
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    renamed = docs.withColumnsRenamed({"score": "_score", "lang_pred": "_lang_pred"})
-    found = language.identify_language(renamed, model).filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= min_score))
-    return found.drop("score", "lang_pred").withColumnsRenamed({"_score": "score", "_lang_pred": "lang_pred"}).select(*docs.columns)
+    found = language.identify_language(_set_aside(docs, "text"), model)
+    return _brought_back(found.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= min_score)), docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,11 +61,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Ids may be missing or shared by several texts, so rows are told apart by a number of
     their own. It is saved, as it could change if it were worked out again.
     """
-    numbered = tables.saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    keyed = numbered.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    numbered = tables.saved(_set_aside(docs, "text").withColumn("_place", F.monotonically_increasing_id()), "numbered")
+    doc_id = F.col("_row.doc_id")
+    keyed = numbered.select("text", F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), "_place").alias("_key"))
     groups = simhash.near_duplicates(keyed, id_column="_key", shingle_words=3, max_bits=2)
-    copies = tables.saved(groups.filter("_key <> component_id").select("_key._row"), "near-copies")
-    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
+    copies = tables.saved(groups.filter("_key <> component_id").select("_key._place"), "near-copies")
+    return _brought_back(numbered.join(copies, "_place", "left_anti"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
