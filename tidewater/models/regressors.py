@@ -10,12 +10,10 @@ from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
 
-from pyspark.ml import Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
                                    RandomForestRegressor)
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 PREDICTION = "predicted_pH"
 SEED = 42
@@ -81,11 +79,6 @@ def fit_all(estimators: dict, train: DataFrame, parallelism: int = 4) -> dict:
     return dict(zip(labels, models))
 
 
-def predict(model: Model, df: DataFrame) -> DataFrame:
-    """Score ``df``, adding the prediction column."""
-    return model.transform(df)
-
-
 def linear_coefficients(spark: SparkSession, model, headers: Sequence[str]) -> DataFrame:
     """One row: the coefficient of each feature under its header, then the intercept."""
     values = [float(v) for v in model.coefficients.toArray()] + [float(model.intercept)]

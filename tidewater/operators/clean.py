@@ -1,4 +1,4 @@
-"""Projection, renaming and row filters of the sample build."""
+"""Renaming and row filters of the sample build."""
 
 from __future__ import annotations
 
@@ -8,11 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep ``cols`` in that order."""
-    return df.select(*[F.col(f"`{c}`") for c in cols])
-
-
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename the columns of ``mapping`` that exist; other columns keep name and place."""
     present = {old: new for old, new in mapping.items() if old in df.columns}

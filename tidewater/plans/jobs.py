@@ -9,6 +9,7 @@ folder (``spark.checkpoint.dir``) and return what was written, read back.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.responses import site_outcome
 from tidewater.functions.values import month_start, parse_number
 from tidewater.models import regressors as R
-from tidewater.models.tuning import best_params, cross_validate, cv_results, param_grid
+from tidewater.models.tuning import best_params, tune_boosting_rounds
 from tidewater.operators import audit as A
 from tidewater.operators import clean as C
 from tidewater.operators import geo as G
@@ -30,12 +31,12 @@ from tidewater.operators.scale import standardize_by
 from tidewater.plans import methods as M
 from tidewater.plans import presets as P
 from tidewater.plans.samples import filter_results, prepare_samples, quarantine_reason, unbounded_samples
-from tidewater.session import job_folder
+from tidewater.session import folder_key, input_files, job_folder, workspace
 from tidewater.sources import csv as CSV
 from tidewater.sources import exports as X
-from tidewater.sources.snapshots import read_current, write_next
-from tidewater.sources.tables import (DATE, EVENT, EXPORT, LOADED, NAME, RAW_UNIT, RESULT_ID, SITE,
-                                      UNIT, VALUE, read_table)
+from tidewater.sources.snapshots import keep_current, read_current, write_next
+from tidewater.sources.tables import (DATE, EVENT, EXPORT, LOADED, NAME, RAW_UNIT, RESULT_ID, RESULTS_SCHEMA, SITE,
+                                      UNIT, VALUE, read_table, table_path)
 
 RESULT_COLUMNS = [
     RESULT_ID, "OrganizationIdentifier", "ProviderName", DATE, SITE, NAME, VALUE, UNIT, EVENT,
@@ -89,20 +90,23 @@ def deduplicate_results(spark: SparkSession, folder: str) -> DataFrame:
     return _written(spark, A.distinct_rows(results), f"{out}/results", RESULT_COLUMNS[:-1])
 
 
-def latest_result_versions(spark: SparkSession, folder: str) -> DataFrame:
+def latest_result_versions(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Current results: each ResultIdentifier's most recently loaded version.
 
-    The incoming rows are merged into the current results table by identifier: a row
-    replaces the stored one only if it was loaded later, so merging the same rows again,
-    or an older version arriving late, changes nothing. The merged table is written as
-    the table's next snapshot.
+    Result files that were added since the last run are merged into the current results table (at
+    ``table``, or one kept for the folder) by identifier: a row replaces the stored one only if
+    it was loaded later, so an older version arriving late changes nothing. If earlier
+    files were replaced, the table is built anew. Each change is the table's next snapshot.
     """
-    incoming = C.rename_columns(_results(spark, folder), {RAW_UNIT: UNIT}).drop(EXPORT)
-    root = f"{job_folder(spark, 'latest_result_versions', folder)}/current"
-    current = read_current(spark, root)
-    merged = A.latest_versions(incoming, drop=()) if current is None else A.merge_latest(
-        current.select(*incoming.columns), incoming)
-    return write_next(spark, root, merged).select(*RESULT_COLUMNS[:-1])
+    path = table_path(folder, "wq_results")
+
+    def read(files: Sequence[str]) -> DataFrame:
+        results = spark.read.schema(RESULTS_SCHEMA).parquet(*(files or [path]))
+        return C.rename_columns(results, {RAW_UNIT: UNIT}).drop(EXPORT)
+
+    root = table or f"{workspace(spark)}/tidewater/current_results/{folder_key(folder)}"
+    current = keep_current(spark, root, input_files(spark, path), read, lambda rows: A.latest_versions(rows, drop=()), A.merge_latest)
+    return current.select(*RESULT_COLUMNS[:-1])
 
 
 def revision_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -516,10 +520,10 @@ def approx_median_ph_by_state(spark: SparkSession, folder: str) -> DataFrame:
 # Model inputs and models
 # ---------------------------------------------------------------------------
 
-def _model_inputs(spark: SparkSession, folder: str, preset: P.Preset) -> DataFrame:
-    """The preset's model table, written once per run and cached for the fitting loops."""
+def _model_inputs(spark: SparkSession, folder: str, preset: P.Preset, path: str | None = None) -> DataFrame:
+    """The preset's model table, written once per run (to ``path`` if given) and cached for the fitting loops."""
     run = _run_folder(spark, f"model_inputs_{preset.name}", folder)
-    return M.model_table(spark, _split_samples(spark, folder, preset, run), preset, run)
+    return M.model_table(spark, _split_samples(spark, folder, preset, run), preset, path or f"{run}/model_table")
 
 
 SCALED_COLUMNS = [*KEYS, "split", "temperature_scaled", "conductance_scaled", "oxygen_scaled",
@@ -602,8 +606,8 @@ def compare_methods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, folder: str, preset: P.Preset, job: str) -> DataFrame:
-    table = _model_inputs(spark, folder, preset)
     out = M.Outputs(job_folder(spark, job, folder))
+    table = _model_inputs(spark, folder, preset, out.inputs)
     try:
         return M.run_method(spark, table, preset, out)
     finally:
@@ -649,14 +653,13 @@ def final_tree_evaluation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """Every state-mean sample scored with the saved tuned tree (reloaded), with its State."""
+    """Every state-mean sample scored with the saved tuned tree (reloaded), with its State.
+
+    The samples are the inputs that the model run has written, so nothing is prepared again.
+    """
     out = _state_mean_outputs(spark, folder)
-    model = M.load_tree(out.model)
-    table = _model_inputs(spark, folder, P.STATE_MEAN)
-    scored = model.transform(table).select(*KEYS, "split", "State", "pH", R.PREDICTION)
-    written = _written(spark, scored, f"{_run_folder(spark, 'score_samples', folder)}/predictions")
-    table.unpersist()
-    return written
+    scored = M.load_tree(out.model).transform(read_current(spark, out.inputs)).select(*KEYS, "split", "State", "pH", R.PREDICTION)
+    return _written(spark, scored, f"{_run_folder(spark, 'score_samples', folder)}/predictions")
 
 
 def score_samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -700,8 +703,7 @@ def state_model_errors(spark: SparkSession, folder: str) -> DataFrame:
 def tune_boosting_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Mean 3-fold RMSE of gradient-boosted trees over maxDepth 3-6 x maxIter 10, 20, 40."""
     table = _model_inputs(spark, folder, P.STATE_MEAN)
-    estimator = R.boosted(P.LABEL)
-    grid = param_grid(estimator, {"maxDepth": [3, 4, 5, 6], "maxIter": [10, 20, 40]})
-    cv_model = cross_validate(table.filter(F.col("split") == "train"), estimator, grid, P.LABEL, "fold", 3)
-    table.unpersist()
-    return cv_results(spark, cv_model, ["maxDepth", "maxIter"])
+    try:
+        return tune_boosting_rounds(table.filter(F.col("split") == "train"), R.boosted(P.LABEL), [3, 4, 5, 6], [10, 20, 40], P.LABEL)
+    finally:
+        table.unpersist()

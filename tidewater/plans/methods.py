@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tidewater.models.regressors import (PREDICTION, assemble, default_estimators, fit_all, linear_coefficients,
                                          tree)
-from tidewater.models.tuning import cross_validate, cv_results, param_grid
+from tidewater.models.tuning import best_params, tune_tree_depths
 from tidewater.operators.geo import attach_state, geocode_states, resolve_site_locations
 from tidewater.operators.impute import impute_global_mean, impute_group_mean
 from tidewater.operators.metrics import regression_metrics
@@ -28,6 +28,7 @@ from tidewater.plans import presets as P
 from tidewater.plans.samples import prepare_samples
 from tidewater.sources.csv import read_report, write_report
 from tidewater.session import path_exists
+from tidewater.sources.snapshots import read_current, write_next
 
 SCALED = {f: f"{f}_scaled" for f in P.FEATURES}
 KEYS = list(P.KEYS)
@@ -60,11 +61,10 @@ def scale(imputed: DataFrame, preset: P.Preset) -> DataFrame:
     return imputed.withColumns({out: F.col(c).cast("double") for c, out in SCALED.items()})
 
 
-def materialize(spark: SparkSession, df: DataFrame, path: str, cache: bool = False) -> DataFrame:
-    """Write ``df`` to ``path`` and return it read back (lineage cut here), cached if asked."""
+def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and return it read back (lineage cut here)."""
     df.write.mode("overwrite").parquet(path)
-    out = spark.read.parquet(path)
-    return out.persist(StorageLevel.MEMORY_AND_DISK) if cache else out
+    return spark.read.parquet(path)
 
 
 def split_model_samples(spark: SparkSession, results: DataFrame, site_lookups: DataFrame | None,
@@ -84,14 +84,14 @@ def split_model_samples(spark: SparkSession, results: DataFrame, site_lookups: D
     return materialize(spark, split_samples(samples), f"{folder}/split_samples")
 
 
-def model_table(spark: SparkSession, samples: DataFrame, preset: P.Preset, folder: str) -> DataFrame:
+def model_table(spark: SparkSession, samples: DataFrame, preset: P.Preset, path: str) -> DataFrame:
     """Samples imputed and scaled as the preset says, with folds and the ``features`` vector.
 
-    Written under ``folder`` and cached, since every model fit and fold reads it.
+    Written as the next snapshot at ``path`` and cached, since every model fit and fold reads it.
     """
     prepared = scale(impute(samples, preset), preset)
     prepared = assign_folds(prepared, KEYS, folds=3, seed=P.SPLIT_SEED)
-    return materialize(spark, assemble(prepared, list(SCALED.values())), f"{folder}/model_table", cache=True)
+    return write_next(spark, path, assemble(prepared, list(SCALED.values()))).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 @dataclass
@@ -125,7 +125,8 @@ class Outputs:
         return f"{self.folder}/model_inputs"
 
     def complete(self, spark: SparkSession) -> bool:
-        return path_exists(spark, f"{self.final}/_SUCCESS") and path_exists(spark, f"{self.model}/metadata")
+        """Whether a run has finished; its model inputs can then be read again for scoring."""
+        return path_exists(spark, f"{self.final}/_SUCCESS") and read_current(spark, self.inputs) is not None
 
 
 def compare(spark: SparkSession, table: DataFrame, split_of: dict, method: int | None,
@@ -149,14 +150,13 @@ def compare(spark: SparkSession, table: DataFrame, split_of: dict, method: int |
     return report, lin
 
 
-def tune_tree(spark: SparkSession, table: DataFrame, max_depths: Sequence[int], min_instances: Sequence[int],
-              label: str = P.LABEL, parallelism: int | None = None):
-    """3-fold cross-validation of the tree on train over maxDepth x minInstancesPerNode."""
-    estimator = tree(label)
-    grid = param_grid(estimator, {"maxDepth": max_depths, "minInstancesPerNode": min_instances})
+def tune_tree(table: DataFrame, max_depths: Sequence[int], min_instances: Sequence[int],
+              label: str = P.LABEL) -> tuple[DecisionTreeRegressionModel, DataFrame]:
+    """The tree fitted on train with the best grid point of a 3-fold cross-validation, and the grid."""
     train = table.filter(F.col("split") == "train")
-    cv_model = cross_validate(train, estimator, grid, label, "fold", 3, parallelism)
-    return cv_model, cv_results(spark, cv_model, ["maxDepth", "minInstancesPerNode"])
+    grid = tune_tree_depths(train, tree(label), max_depths, min_instances, label)
+    best = best_params(grid).first()
+    return tree(label, max_depth=best["maxDepth"], min_instances=best["minInstancesPerNode"]).fit(train), grid
 
 
 def run_method(spark: SparkSession, table: DataFrame, preset: P.Preset, out: Outputs) -> DataFrame:
@@ -168,9 +168,8 @@ def run_method(spark: SparkSession, table: DataFrame, preset: P.Preset, out: Out
     write_report(report.select("_order", *cols), out.comparison, ["_order"], drop=["_order"])
     write_report(linear_coefficients(spark, lin, P.FEATURE_HEADERS), out.coefficients, ["Intercept"])
 
-    cv_model, grid = tune_tree(spark, table, preset.max_depths, preset.min_instances)
+    best, grid = tune_tree(table, preset.max_depths, preset.min_instances)
     write_report(grid.select("grid_index", "rmse", "maxDepth", "minInstancesPerNode"), out.tuning, ["grid_index"], drop=["grid_index"])
-    best = cv_model.bestModel
     best.write().overwrite().save(out.model)
     final = final_evaluation(spark, best, table, preset.method)
     write_report(final, out.final, ["Model"])

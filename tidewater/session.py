@@ -39,17 +39,26 @@ def workspace(spark: SparkSession) -> str:
     return _configured_checkpoint_dir(spark).rstrip("/")
 
 
-def _state_of_files(spark: SparkSession, path: str) -> str:
-    """Names, sizes and modification times of the files at ``path``, in order of name."""
+def input_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The data files at ``path`` (or below it), each with its size and modification time."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return ""
-    files, found = fs.listFiles(fs.resolvePath(hadoop_path), True), []
-    while files.hasNext():
-        status = files.next()
-        found.append(f"{status.getPath().getName()} {status.getLen()} {status.getModificationTime()}")
-    return "\n".join(sorted(found))
+    found: dict[str, str] = {}
+    if fs.exists(hadoop_path):
+        # A mounted path is listed where it leads to; the names given back are the caller's.
+        root = fs.resolvePath(hadoop_path)
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            status = files.next()
+            below = status.getPath().toString()[len(root.toString()) :]
+            if not any(part.startswith(("_", ".")) for part in below.split("/")):
+                found[path.rstrip("/") + below] = f"{status.getLen()} {status.getModificationTime()}"
+    return found
+
+
+def folder_key(path: str) -> str:
+    """A short name for a folder, the same one whatever it holds."""
+    return hashlib.sha1((path if "://" in path else os.path.abspath(path)).encode()).hexdigest()[:12]
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
@@ -61,7 +70,8 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     key = hashlib.sha1()
     for path in inputs:
-        key.update(f"{path if '://' in path else os.path.abspath(path)}\n{_state_of_files(spark, path)}\n".encode())
+        files = sorted(f"{file[len(path.rstrip('/')) :]} {state}" for file, state in input_files(spark, path).items())
+        key.update("\n".join([folder_key(path), *files, ""]).encode())
     return f"{workspace(spark)}/tidewater/{job}/{key.hexdigest()[:12]}"
 
 

@@ -25,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.functions.values import row_digest
 from tidewater.operators.clean import rename_columns
 from tidewater.plans.samples import keep_plausible, unbounded_samples
-from tidewater.session import path_exists
+from tidewater.session import input_files
+from tidewater.sources.snapshots import keep_current
 from tidewater.sources.tables import (DATE, EVENT, EXPORT, LOADED, NAME, RAW_UNIT, RESULT_ID, RESULTS_SCHEMA,
                                       SITE, UNIT)
 
@@ -44,6 +45,13 @@ def results_stream(spark: SparkSession, landing: str, schema: T.StructType = RES
             .option("latestFirst", "false").parquet(landing))
 
 
+def _written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What a stream has written at ``path``: an empty table if no row has arrived yet."""
+    if not input_files(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -74,7 +82,7 @@ def consolidate_stream(spark: SparkSession, landing: str, out: str, checkpoint:
              .option("checkpointLocation", checkpoint).option("path", out)
              .trigger(availableNow=True).start())
     _run(query)
-    return spark.read.parquet(out)
+    return _written(spark, out, rows.schema)
 
 
 def latest_versions_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
@@ -95,7 +103,7 @@ def latest_versions_stream(spark: SparkSession, landing: str, out: str, checkpoi
     _run(query)
     order = [c for c in RESULTS_SCHEMA.fieldNames() if c != EXPORT]
     order = [UNIT if c == RAW_UNIT else c for c in order]
-    return read_latest(spark, out, [RESULT_ID], order)
+    return read_latest(spark, out, [RESULT_ID], changed.select(*order).schema)
 
 
 def daily_site_counts_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
@@ -110,7 +118,7 @@ def daily_site_counts_stream(spark: SparkSession, landing: str, out: str, checkp
     query = (counts.writeStream.outputMode("update").foreachBatch(_write_batch_partition(out))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(query)
-    return read_latest(spark, out, [DATE, SITE], [DATE, SITE, "results", "characteristics"])
+    return read_latest(spark, out, [DATE, SITE], counts.schema)
 
 
 def clean_samples_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
@@ -126,17 +134,29 @@ def clean_samples_stream(spark: SparkSession, landing: str, out: str, checkpoint
     query = (samples.writeStream.outputMode("update").foreachBatch(_write_batch_partition(out))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(query)
-    return keep_plausible(read_latest(spark, out, [DATE, SITE], samples.columns)).withColumnRenamed("storm", EVENT)
+    return keep_plausible(read_latest(spark, out, [DATE, SITE], samples.schema)).withColumnRenamed("storm", EVENT)
+
+
+def read_latest(spark: SparkSession, changes: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The current table of a change log written per batch: the latest batch's row per key.
+
+    It is kept beside the log, so each call reads only the batches written since the last one.
+    """
+    logged = T.StructType([*schema, T.StructField("batch_id", T.LongType())])
+    rest = [c for c in logged.fieldNames() if c not in keys]
+
+    def read(files: Sequence[str]) -> DataFrame:
+        if not files:
+            return spark.createDataFrame([], logged)
+        return spark.read.schema(logged).option("basePath", changes).parquet(*files)
 
+    def latest(log: DataFrame) -> DataFrame:
+        rows = log.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch_id").alias("_v"))
+        return rows.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in logged.fieldNames()])
 
-def read_latest(spark: SparkSession, changes: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The current table of a change log written per batch: the latest batch's row per key."""
-    if not path_exists(spark, changes):
-        return spark.createDataFrame([], T.StructType([]))
-    log = spark.read.parquet(changes)
-    rest = [c for c in columns if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch_id").alias("_v"))
-    return latest.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in columns])
+    current = keep_current(spark, f"{changes.rstrip('/')}-current", input_files(spark, changes), read, latest,
+                           lambda known, new: latest(known.unionByName(new)))
+    return current.drop("batch_id")
 
 
 def quarantine_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, reason,
@@ -164,14 +184,6 @@ def quarantine_stream(spark: SparkSession, landing: str, out: str, checkpoint: s
 
 def read_routed(spark: SparkSession, out: str) -> DataFrame:
     """Accepted and quarantined rows together: ResultIdentifier, LastUpdated, export_file, reason."""
-    cols = [RESULT_ID, LOADED, EXPORT, "reason"]
-    parts = []
-    if path_exists(spark, f"{out}/accepted"):
-        parts.append(spark.read.parquet(f"{out}/accepted").withColumn("reason", F.lit(None).cast("string"))
-                     .select(*cols))
-    if path_exists(spark, f"{out}/quarantine"):
-        parts.append(spark.read.parquet(f"{out}/quarantine").select(*cols))
-    out_df = parts[0]
-    for p in parts[1:]:
-        out_df = out_df.unionByName(p)
-    return out_df
+    fields = [RESULTS_SCHEMA[c] for c in (RESULT_ID, LOADED, EXPORT)]
+    accepted = _written(spark, f"{out}/accepted", T.StructType(fields)).withColumn("reason", F.lit(None).cast("string"))
+    return accepted.unionByName(_written(spark, f"{out}/quarantine", T.StructType([*fields, T.StructField("reason", T.StringType())])))
