@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tidewater.models.regressors import assemble, linear, tree
 from tidewater.models.tuning import best_params, cross_validate, cv_results, param_grid
-from tidewater.operators.geo import shape_states
+from tidewater.operators.geo import region_cells, region_rows, shape_states
 from tidewater.plans.samples import quarantine_reason
 from tidewater.sources.csv import read_csv, read_report, write_csv, write_report
 from tidewater.sources.exports import append_export, read_consolidated, read_exports
@@ -56,7 +56,8 @@ def brute_force(x, y):
     return min(inside) if inside else None
 
 
-def test_shape_states_matches_brute_force(spark):
+@pytest.mark.parametrize("cell_size", [0.3, 1.0, 50.0])
+def test_shape_states_matches_brute_force(spark, cell_size):
     rng = random.Random(11)
     points = [(rng.uniform(-1, 29), rng.uniform(-1, 7)) for _ in range(400)]
     # Points on edges and corners: shared edges, hole edges, the L's inner corner.
@@ -65,7 +66,7 @@ def test_shape_states_matches_brute_force(spark):
     locations = spark.createDataFrame([(f"P{i}", float(x), float(y)) for i, (x, y) in enumerate(points)],
                                       "MonitoringLocationIdentifier string, lon double, lat double")
     shapes = spark.createDataFrame(SHAPES, STATE_SHAPES_SCHEMA)
-    got = {r[0]: r["region_id"] for r in shape_states(locations, shapes, cell_size=1.0).collect()}
+    got = {r[0]: r["region_id"] for r in shape_states(locations, shapes, cell_size).collect()}
     assert len(got) == len(points)
     for i, (x, y) in enumerate(points):
         assert got[f"P{i}"] == brute_force(x, y), (x, y)
@@ -73,6 +74,14 @@ def test_shape_states_matches_brute_force(spark):
     assert got[f"P{len(points) - 14}"] == 5 and got[f"P{len(points) - 10}"] == 3
 
 
+def test_inner_cells_hold_no_edge(spark):
+    shapes = spark.createDataFrame(SHAPES, STATE_SHAPES_SCHEMA)
+    cells = {(r["region_id"], r["cx"], r["cy"]): r["inner"] for r in region_cells(region_rows(shapes, 0.5), 0.5).collect()}
+    assert cells[1, 1, 1] and cells[2, 21, 5] and not cells[1, 0, 3]
+    # The hole's inside belongs to the enclave alone.
+    assert (2, 25, 5) not in cells and cells[3, 25, 5]
+
+
 def _grid_rows():
     return [(float(a), float(b), 1.0 + 2 * a - b) for a in (0, 1, 2) for b in (0, 1)]
 

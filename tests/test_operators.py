@@ -15,7 +15,7 @@ from tidewater.functions.values import row_digest
 from tidewater.operators.audit import audit_exports, latest_versions, merge_latest, revision_history
 from tidewater.operators.impute import impute_global_mean, impute_group_mean
 from tidewater.operators.metrics import regression_metrics
-from tidewater.operators.profile import exact_quantiles
+from tidewater.operators.profile import exact_quantiles, sorted_counts
 from tidewater.operators.scale import standardize_by, standardize_per_group
 from tidewater.operators.split import assign_folds, assign_split, unit_hash
 
@@ -147,7 +147,7 @@ def test_exact_quantiles_match_brute_force(spark):
     rows = [(g, float(rng.randint(0, 30))) for g in ("a", "b", None) for _ in range(rng.randint(1, 60))]
     rows += [("c", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: (r["q1"], r["q2"]) for r in exact_quantiles(df, ["g"], "v", {"q1": 0.25, "q2": 0.5}).collect()}
+    got = {r["g"]: (r["q1"], r["q2"]) for r in exact_quantiles(sorted_counts(df, ["g"], "v"), ["g"], "v", {"q1": 0.25, "q2": 0.5}).collect()}
     for g in ("a", "b", None):
         values = sorted(v for k, v in rows if k == g and v is not None)
         want = tuple(values[math.ceil(p * len(values)) - 1] for p in (0.25, 0.5))
@@ -157,7 +157,7 @@ def test_exact_quantiles_match_brute_force(spark):
 
 def test_exact_quantiles_split_a_group_that_holds_most_rows(spark):
     df = spark.range(40_000).selectExpr("if(id % 50 = 0, 'small', 'big') AS g", "cast(pmod(hash(id), 20000) AS double) AS v")
-    found = exact_quantiles(df, ["g"], "v", {"q1": 0.25, "q2": 0.5, "q3": 0.75})
+    found = exact_quantiles(sorted_counts(df, ["g"], "v"), ["g"], "v", {"q1": 0.25, "q2": 0.5, "q3": 0.75})
     got = {r["g"]: (r["q1"], r["q2"], r["q3"]) for r in found.collect()}
     for g in ("big", "small"):
         values = sorted(r["v"] for r in df.filter(F.col("g") == g).collect())

@@ -1,4 +1,4 @@
-"""Point-in-polygon and bounding-box expressions over ``array<array<struct<x, y>>>`` rings.
+"""Point-in-polygon expressions over the edges of ``array<array<struct<x, y>>>`` rings.
 
 The even-odd rule counts the edges, over all rings of a region, that a ray from the
 point towards increasing x crosses. An edge counts when exactly one of its ends lies
@@ -18,41 +18,35 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def ring_crossings(ring: Column, lon: Column, lat: Column) -> Column:
-    """Number of edges of one ring that the eastward ray from (lon, lat) crosses.
+def edges(rings: Column | str) -> Column:
+    """The edges of all rings as ``array<struct<x1, y1, x2, y2>>``.
 
-    Edge i joins point i and point i + 1, and the last point joins the first, so an
-    open ring is closed implicitly; a closed ring's extra edge has zero length.
+    The last point of a ring is joined to the first, so an open ring is closed implicitly.
     """
-    n = F.size(ring)
 
-    def crosses(p: Column, i: Column) -> Column:
-        q = F.get(ring, ((i + 1) % n).cast("int"))
-        straddles = (p["y"] > lat) != (q["y"] > lat)
-        crossing_x = F.try_divide((q["x"] - p["x"]) * (lat - p["y"]), q["y"] - p["y"]) + p["x"]
-        return straddles & (lon < crossing_x)
+    def of_ring(ring: Column) -> Column:
+        def edge(p: Column, i: Column) -> Column:
+            q = F.get(ring, ((i + 1) % F.size(ring)).cast("int"))
+            return F.struct(p["x"].alias("x1"), p["y"].alias("y1"), q["x"].alias("x2"), q["y"].alias("y2"))
 
-    return F.size(F.filter(ring, crosses))
+        return F.transform(ring, edge)
 
+    return F.flatten(F.transform(_col(rings), of_ring))
 
-def contains_point(rings: Column | str, lon: Column | str, lat: Column | str) -> Column:
-    """True when (lon, lat) lies inside the region bounded by ``rings`` (even-odd rule)."""
+
+def crossing_x(edge: Column, lat: Column) -> Column:
+    """Where the edge, extended if need be, crosses the latitude (NULL for a horizontal edge)."""
+    return F.try_divide((edge["x2"] - edge["x1"]) * (lat - edge["y1"]), edge["y2"] - edge["y1"]) + edge["x1"]
+
+
+def contains_point(edges: Column | str, lon: Column | str, lat: Column | str) -> Column:
+    """True when (lon, lat) lies inside the region with these edges (even-odd rule).
+
+    Edges that lie wholly above or below the point make no difference and may be left out.
+    """
     lon, lat = _col(lon), _col(lat)
-    total = F.aggregate(_col(rings), F.lit(0), lambda acc, ring: acc + ring_crossings(ring, lon, lat))
-    return (total % 2) == 1
-
-
-def bounding_box(rings: Column | str) -> Column:
-    """struct(min_x, max_x, min_y, max_y) over every point of every ring."""
-    points = F.flatten(_col(rings))
-    xs = F.transform(points, lambda p: p["x"])
-    ys = F.transform(points, lambda p: p["y"])
-    return F.struct(
-        F.array_min(xs).alias("min_x"),
-        F.array_max(xs).alias("max_x"),
-        F.array_min(ys).alias("min_y"),
-        F.array_max(ys).alias("max_y"),
-    )
+    crossed = F.filter(_col(edges), lambda e: ((e["y1"] > lat) != (e["y2"] > lat)) & (lon < crossing_x(e, lat)))
+    return (F.size(crossed) % 2) == 1
 
 
 def grid_cell(value: Column | str, cell_size: float) -> Column:

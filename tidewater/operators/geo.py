@@ -1,17 +1,17 @@
 """Locating sites and attaching regions, from stored lookup responses and boundaries.
 
 Lookups are resolved once per distinct site or point (never once per sample), and the
-answers are joined back. The region assignment is a spatial join: points and region
-bounding boxes meet on grid cells (an equi-join, so it scales without a cross join),
-then each candidate pair is tested exactly with the even-odd rule.
+answers are joined back. The region assignment is a spatial join: points and regions
+meet on grid cells (an equi-join, so it scales without a cross join), and only points in cells
+that a boundary runs through are tested, with the even-odd rule.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.geometry import bounding_box, contains_point, grid_cell
+from tidewater.functions.geometry import contains_point, crossing_x, edges, grid_cell
 from tidewater.functions.responses import (geocode_outcome, geocode_state, site_outcome,
                                            site_point, site_request_key)
 from tidewater.operators.joins import with_known_size
@@ -89,34 +89,57 @@ def attach_state(samples: DataFrame, locations: DataFrame, states: DataFrame) ->
     return samples.join(per_site, SITE, "left")
 
 
-def region_cells(shapes: DataFrame, cell_size: float) -> DataFrame:
-    """(cx, cy, region_id) for every grid cell a region's bounding box touches."""
-    box = bounding_box("rings")
-    b = shapes.select("region_id", box.alias("b"))
-    return b.select(
-        "region_id",
-        F.explode(F.sequence(grid_cell("b.min_x", cell_size), grid_cell("b.max_x", cell_size))).alias("cx"),
-        F.sequence(grid_cell("b.min_y", cell_size), grid_cell("b.max_y", cell_size)).alias("cys"),
-    ).select("region_id", "cx", F.explode("cys").alias("cy"))
+def region_rows(shapes: DataFrame, cell_size: float) -> DataFrame:
+    """(region_id, cy, edges): the edges of each region that reach into each row of grid cells."""
+    each = shapes.select("region_id", F.explode(edges("rings")).alias("e"))
+    low, high = (grid_cell(pick("e.y1", "e.y2"), cell_size) for pick in (F.least, F.greatest))
+    return each.select("region_id", F.explode(F.sequence(low, high)).alias("cy"), "e").groupBy("region_id", "cy").agg(
+        F.collect_list("e").alias("edges"))
+
+
+def region_cells(rows: DataFrame, cell_size: float) -> DataFrame:
+    """(region_id, cx, cy, inner) for the grid cells that a region reaches, from its ``region_rows``.
+
+    ``inner`` marks cells without an edge, which lie inside the region as a whole.
+    """
+    bottom = F.col("cy") * cell_size
+    room = cell_size * 1e-6
+
+    def reach(e: Column) -> Column:
+        """The columns of cells that an edge may touch within the row."""
+        low, high = F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])
+        # A horizontal edge is crossed nowhere: it reaches from end to end.
+        at = [F.coalesce(crossing_x(e, F.least(F.greatest(limit, low), high)), e[end])
+              for limit, end in ((bottom, "x1"), (bottom + cell_size, "x2"))]
+        return F.sequence(grid_cell(F.least(*at) - room, cell_size), grid_cell(F.greatest(*at) + room, cell_size))
+
+    touched = rows.withColumn("touched", F.array_distinct(F.flatten(F.transform("edges", reach))))
+    between = F.explode(F.sequence(F.array_min("touched"), F.array_max("touched"))).alias("cx")
+    cells = touched.select("region_id", "cy", "edges", "touched", between)
+    # A cell without an edge lies inside if its centre does.
+    inner = ~F.array_contains("touched", F.col("cx"))
+    middle = contains_point("edges", (F.col("cx") + 0.5) * cell_size, (F.col("cy") + 0.5) * cell_size)
+    return cells.filter(~inner | middle).select("region_id", "cx", "cy", inner.alias("inner"))
 
 
 def shape_states(locations: DataFrame, shapes: DataFrame, cell_size: float = 1.0) -> DataFrame:
     """Per located site, the containing region (smallest region_id if several), else NULL.
 
-    Points meet candidate regions on grid cells; small cell indexes and boundaries are
-    broadcast by their size in bytes, and a point is then tested against each candidate's
-    rings. Points on a shared edge go to the region east (or north) of it.
+    Points meet regions on grid cells. In a cell that lies inside a region as a whole they
+    need no test; in others they are tested against the edges of their row of cells alone.
+    The index is broadcast by its size in bytes. Points on a shared edge go to the region
+    east (or north) of it.
     """
-    cells = with_known_size(region_cells(shapes, cell_size))
-    rings = shapes.select("region_id", "rings")
+    rows = with_known_size(region_rows(shapes, cell_size))
+    cells = with_known_size(region_cells(rows, cell_size))
     points = locations.select(
         SITE, "lon", "lat",
         grid_cell("lon", cell_size).alias("cx"), grid_cell("lat", cell_size).alias("cy"),
     )
-    candidates = points.join(cells, ["cx", "cy"], "inner").join(rings, "region_id", "inner")
-    inside = candidates.filter(contains_point("rings", "lon", "lat")).groupBy(SITE).agg(
-        F.min("region_id").alias("region_id")
-    )
+    candidates = points.join(cells, ["cx", "cy"])
+    tested = candidates.filter("not inner").join(rows, ["region_id", "cy"]).filter(contains_point("edges", "lon", "lat"))
+    inside = candidates.filter("inner").select(SITE, "region_id").union(tested.select(SITE, "region_id"))
+    inside = inside.groupBy(SITE).agg(F.min("region_id").alias("region_id"))
     names = shapes.select("region_id", "state_name")
     return (
         locations.select(SITE, "lon", "lat")

@@ -2,7 +2,7 @@
 
 Counts use two-level aggregation (a distinct count is a grouped count of groups), so
 partial aggregation absorbs hot keys. Exact quantiles are read off a running count over
-the distinct values of one value range, so no task ranks or collects a whole group;
+one part of the sorted distinct values, so no task ranks or collects a whole group;
 approximate ones use Spark's quantile sketch.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.values import parse_number, trimmed
+from tidewater.operators.joins import with_known_size
 
 
 def value_counts(df: DataFrame, cols: Sequence[str], out: str = "rows") -> DataFrame:
@@ -32,36 +33,35 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probabilities: Mapping[str, float],
-                    ranges: int = 100) -> DataFrame:
+def sorted_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """How often each group has each value (``_c``, NULL too), written in sorted parts (``_part``).
+
+    One group that holds most rows is spread over many parts, each of about the same size.
+    """
+    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    return with_known_size(counts.repartitionByRange(*by, value).withColumn("_part", F.spark_partition_id()))
+
+
+def exact_quantiles(counts: DataFrame, by: Sequence[str], value: str, probabilities: Mapping[str, float]) -> DataFrame:
     """Per group: for each p, the smallest value v with at least p of the values <= v.
 
-    NULL values are ignored. Each group's distinct values are cut into about ``ranges``
-    ranges by approximate quantiles. Exact counts per range tell which ranges hold the
-    wanted values, and only those are ranked, each by itself: so one group holding most
-    rows is spread over many tasks, and the cuts' errors don't change the result.
+    ``counts`` comes from ``sorted_counts``; NULL values are ignored. The sizes of a group's
+    parts tell which of them hold the wanted values, and only those are ranked, each by itself.
     """
-    counted = df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
-    steps = [i / ranges for i in range(1, ranges)]
-    cuts = counted.groupBy(*by).agg(F.percentile_approx(value, steps, 1000).alias("_cuts"))
-    placed = null_safe_join(counted, cuts, by).withColumn(
-        "_range", F.size(F.filter("_cuts", lambda cut: cut < F.col(value)))).drop("_cuts")
-    # At most ``ranges`` entries per group.
-    sizes = placed.groupBy(*by, "_range").agg(F.sum("_c").alias("_size")).groupBy(*by).agg(
-        F.array_sort(F.collect_list(F.struct("_range", "_size"))).alias("_sizes"))
-
-    def total(entries: Column) -> Column:
-        return F.aggregate(entries, F.lit(0).cast("long"), lambda n, e: n + e["_size"])
-
-    starts = sizes.select(*by, "_sizes", F.posexplode("_sizes").alias("_at", "_e")).select(
-        *by, "_e._range", "_e._size", total(F.col("_sizes")).alias("_n"),
-        total(F.slice("_sizes", F.lit(1), F.col("_at"))).alias("_before"))
+    known = counts.filter(F.col(value).isNotNull())
+    sizes = known.groupBy(*by, "_part").agg(F.sum("_c").alias("_size"))
+    # A group has a row for each of its parts here.
+    parts = Window.partitionBy(*by).orderBy("_part")
+    starts = sizes.withColumns({
+        "_n": F.sum("_size").over(Window.partitionBy(*by)),
+        "_before": F.sum("_size").over(parts.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_size"),
+    })
     targets = {name: F.ceil(F.col("_n") * F.lit(p)) for name, p in probabilities.items()}
     wanted = F.lit(False)
     for target in targets.values():
         wanted = wanted | ((target > F.col("_before")) & (target <= F.col("_before") + F.col("_size")))
-    inside = null_safe_join(placed, starts.filter(wanted), [*by, "_range"], "inner")
-    running = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = null_safe_join(known, starts.filter(wanted), [*by, "_part"], "inner")
+    running = Window.partitionBy(*by, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = inside.withColumn("_cum", F.col("_before") + F.sum("_c").over(running))
     aggs = []
     for name, target in targets.items():
@@ -70,26 +70,34 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probabilities:
     return ranked.groupBy(*by).agg(*aggs)
 
 
-def characteristic_summary(results: DataFrame, by: Sequence[str], value: str, exact: bool = True,
-                           accuracy: int = 10000) -> DataFrame:
-    """Per group: rows, values (numeric texts), mean, sample stddev, min, quartiles, max."""
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+
+def characteristic_summary(results: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Per group: rows, values (numeric texts), mean, sample stddev, min, exact quartiles, max.
+
+    The results are read once, to count each value; everything else comes from the counts.
+    """
+    counts = sorted_counts(results.select(*by, parse_number(value, "double").alias("_x")), by, "_x")
+    x, c = F.col("_x"), F.col("_c")
+    basic = counts.groupBy(*by).agg(
+        F.sum(c).alias("rows"), F.coalesce(F.sum(F.when(x.isNotNull(), c)), F.lit(0)).alias("values"),
+        F.sum(x * c).alias("_total"), F.min(x).alias("min"), F.max(x).alias("max"),
+    ).withColumn("mean", F.try_divide("_total", "values")).drop("_total")
+    apart = null_safe_join(counts, basic.select(*by, "mean", "values"), by)
+    squares = F.sum(c * (x - F.col("mean")) ** 2)
+    spread = apart.groupBy(*by).agg(F.sqrt(F.try_divide(squares, F.max("values") - 1)).alias("stddev"))
+    return null_safe_join(null_safe_join(basic, spread, by), exact_quantiles(counts, by, "_x", QUARTILES), by)
+
+
+def approximate_quartiles(results: DataFrame, by: Sequence[str], value: str, accuracy: int = 10000) -> DataFrame:
+    """Per group: rows, values (numeric texts) and approximate quartiles, in one aggregation."""
     parsed = results.select(*by, parse_number(value, "double").alias("_x"))
-    x = F.col("_x")
-    basic = parsed.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("rows"), F.count(x).alias("values"),
-        F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev"),
-        F.min(x).alias("min"), F.max(x).alias("max"),
+    found = parsed.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("rows"), F.count("_x").alias("values"),
+        F.percentile_approx("_x", list(QUARTILES.values()), accuracy).alias("_q"),
     )
-    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-    if exact:
-        q = exact_quantiles(parsed, by, "_x", quartiles)
-        joined = null_safe_join(basic, q, by)
-    else:
-        approx = parsed.groupBy(*by).agg(
-            F.percentile_approx(x, list(quartiles.values()), accuracy).alias("_q")
-        )
-        joined = null_safe_join(basic, approx.select(*by, *[F.get("_q", i).alias(n) for i, n in enumerate(quartiles)]), by)
-    return joined
+    return found.select(*by, "rows", "values", *[F.get("_q", F.lit(i)).alias(name) for i, name in enumerate(QUARTILES)])
 
 
 def stack(df: DataFrame, keep: Sequence[str], name_col: str, columns: Mapping[str, Mapping[str, Column]]) -> DataFrame:

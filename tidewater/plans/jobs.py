@@ -369,15 +369,14 @@ def unit_counts(spark: SparkSession, folder: str) -> DataFrame:
 def characteristic_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per characteristic and unit: counts, mean, stddev, min, exact quartiles and max."""
     rows = _keyed_rows(spark, folder).select(NAME, F.col(RAW_UNIT).alias("unit"), VALUE)
-    out = Q.characteristic_summary(rows, [NAME, "unit"], VALUE, exact=True)
+    out = Q.characteristic_summary(rows, [NAME, "unit"], VALUE)
     return out.select(NAME, "unit", "rows", "values", "mean", "stddev", "min", "q1", "median", "q3", "max")
 
 
 def characteristic_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Per characteristic and unit: exact counts and approximate quartiles (quantile sketch)."""
     rows = _keyed_rows(spark, folder).select(NAME, F.col(RAW_UNIT).alias("unit"), VALUE)
-    out = Q.characteristic_summary(rows, [NAME, "unit"], VALUE, exact=False)
-    return out.select(NAME, "unit", "rows", "values", "q1", "median", "q3")
+    return Q.approximate_quartiles(rows, [NAME, "unit"], VALUE)
 
 
 def characteristic_name_variants(spark: SparkSession, folder: str) -> DataFrame:
