@@ -70,3 +70,14 @@ def test_no_results_give_no_current_versions(spark, tmp_path):
     results(spark, []).write.parquet(f"{tmp_path}/wq_results.parquet")
     assert jobs.latest_result_versions(spark, str(tmp_path)).count() == 0
     assert jobs.clean_samples(spark, str(tmp_path)).agg(F.count("pH")).first()[0] == 0
+
+
+def test_audits_add_new_files_to_the_kept_digests(spark, tmp_path):
+    path, table = f"{tmp_path}/wq_results.parquet", f"{tmp_path}/digests"
+    old = results(spark, [(1, "7.0", 5), (1, "7.0", 5), (2, "6.0", 5)])
+    old.write.parquet(path)
+    assert {tuple(r) for r in jobs.audit_exports(spark, str(tmp_path), table).collect()} == {("a", 3, 2, 1, 0), (None, 3, 2, 1, 0)}
+    results(spark, [(1, "7.0", 5), (3, "8.0", 5)]).withColumn("export_file", F.lit("b")).write.mode("append").parquet(path)
+    found = {tuple(r) for r in jobs.audit_exports(spark, str(tmp_path), table).collect()}
+    assert found == {("a", 3, 2, 1, 2), ("b", 2, 2, 0, 1), (None, 5, 4, 1, 1)}
+    assert latest_snapshot(spark, table) == 1

@@ -73,3 +73,32 @@ def test_ensembles_beat_the_constant_prediction(spark, sf001, job):
     assert set(found["split"]) == {"validation", "test"}
     error = np.mean((found["pH"] - found["predicted_pH"]) ** 2)
     assert error < found["pH"].var(ddof=0)
+
+
+def test_zeros_become_the_training_mean_of_their_state(spark, sf001, samples):
+    found = jobs.impute_state_mean(spark, sf001).toPandas().set_index([DATE, SITE]).sort_index()
+    known = samples.set_index([DATE, SITE]).sort_index()
+    assert known.index.equals(found.index)
+    state, train = known["State"].fillna(""), found["split"] == "train"
+    for column in ("temperature", "conductance", "oxygen"):
+        x = known[column].astype(float)
+        by_state = x[train].groupby(state[train]).mean()
+        means = state.map(by_state).fillna(by_state.get("", x[train].mean()))
+        assert (x == 0).any()
+        np.testing.assert_allclose(found[column], x.where(x != 0, means), rtol=1e-6)
+
+
+def test_region_agreement_follows_both_sources(spark, sf001):
+    found = jobs.geocode_shape_agreement(spark, sf001).collect()
+    places = {r[SITE]: (r["lat"], r["lon"]) for r in jobs.resolve_site_locations(spark, sf001).collect()}
+    shapes = {r[SITE]: r["state_name"] for r in jobs.shape_states(spark, sf001).collect()}
+    states = {(r["latitude"], r["longitude"]): r["state"] for r in jobs.geocode_states(spark, sf001).collect()}
+    assert {r[SITE] for r in found} == set(places) and len(found) == len(places)
+    for r in found:
+        geocoded, drawn = states.get(places[r[SITE]]), shapes[r[SITE]]
+        if geocoded and drawn:
+            want = "agree" if geocoded.strip().lower() == drawn.strip().lower() else "disagree"
+        else:
+            want = {(True, False): "geocode_only", (False, True): "shape_only", (False, False): "both_null"}[bool(geocoded), bool(drawn)]
+        assert (r["geocoded_state"], r["shape_state"], r["verdict"]) == (geocoded, drawn, want)
+    assert len({r["verdict"] for r in found}) >= 3

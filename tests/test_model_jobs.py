@@ -7,7 +7,11 @@ import math
 from pyspark.sql import functions as F
 
 from tidewater.plans import jobs
+from tidewater.plans import methods as M
+from tidewater.plans import presets as P
 from tidewater.plans.samples import unbounded_samples
+from tidewater.session import job_folder
+from tidewater.sources.snapshots import read_current
 from tidewater.sources.tables import read_results
 
 
@@ -80,3 +84,51 @@ def test_missing_ph_is_predicted_for_samples_without_one(spark, sf001):
     low, high = clean.filter("split = 'train'").agg(F.min("pH"), F.max("pH")).first()
     least, most, distinct = found.agg(F.min("predicted_pH"), F.max("predicted_pH"), F.countDistinct("predicted_pH")).first()
     assert low - 1e-6 <= least <= most <= high + 1e-6 and distinct <= 64
+
+
+def check_run(spark, folder, job, preset, grid_rows):
+    """A model run's report and files: every model is scored on validation, and the saved tree is the reported one."""
+    report = {r["Model"]: r for r in getattr(jobs, job)(spark, folder).collect()}
+    assert list(report) == list(P.MODEL_LABELS)
+    assert len({round(r["RMSE"] ** 2 / (1 - r["R2"]), 9) for r in report.values()}) == 1
+    out = M.Outputs(job_folder(spark, job, folder))
+    written = spark.read.option("header", True).option("inferSchema", True).csv(out.comparison).collect()
+    assert [r[0] for r in written] == [0, 1, 2, 3]
+    assert all(math.isclose(r["RMSE"], report[r["Model"]]["RMSE"]) for r in written)
+    assert len(spark.read.option("header", True).csv(out.coefficients).columns) == 6
+    grid = M.read_tuning(spark, out).orderBy("grid_index").collect()
+    assert len(grid) == grid_rows and min(r["rmse"] for r in grid) > 0
+    best = min(grid, key=lambda r: (r["rmse"], r["grid_index"]))
+    tree = M.load_tree(out.model)
+    assert (tree.getMaxDepth(), tree.getMinInstancesPerNode()) == (best["maxDepth"], best["minInstancesPerNode"])
+    final = M.read_final(spark, out, preset.method is not None).first()
+    scored = tree.transform(read_current(spark, out.inputs)).filter("split = 'test'")
+    assert math.isclose(final["RMSE"], scored.agg(F.sqrt(F.avg((F.col("predicted_pH") - F.col("pH")) ** 2))).first()[0])
+
+
+def test_global_mean_run_writes_reports_and_tuned_tree(spark, sf001):
+    check_run(spark, sf001, "global_mean_model_run", P.GLOBAL_MEAN, 48)
+
+
+def test_raw_feature_run_writes_reports_and_tuned_tree(spark, sf001):
+    check_run(spark, sf001, "raw_feature_model_run", P.STATE_MEAN_RAW, 20)
+
+
+def test_coefficients_predict_as_the_compared_linear_model(spark, sf001):
+    found = jobs.fit_linear_model(spark, sf001).first()
+    scaled = ["temperature_scaled", "conductance_scaled", "oxygen_scaled", "storm_scaled"]
+    held_out = jobs.scale_features_per_split(spark, sf001).filter("split = 'validation'").toPandas()
+    predicted = sum(c * held_out[x] for c, x in zip(tuple(found), scaled)) + found["Intercept"]
+    rmse = math.sqrt(((predicted - held_out["pH"]) ** 2).mean())
+    compared = {r["Model"]: r for r in jobs.compare_models(spark, sf001).collect()}
+    assert math.isclose(rmse, compared["Ridge Regression"]["RMSE"], rel_tol=1e-6)
+    assert len(compared) == 4 and all(r["R2"] > 0 for r in compared.values())
+
+
+def test_boosting_is_tuned_over_depths_and_rounds(spark, sf001):
+    grid = jobs.tune_boosting_cv(spark, sf001).orderBy("grid_index").collect()
+    assert [(r["maxDepth"], r["maxIter"]) for r in grid] == [(d, n) for d in (3, 4, 5, 6) for n in (10, 20, 40)]
+    assert all(r["rmse"] > 0 for r in grid)
+    # Few shallow trees beat the constant prediction; many deep ones may overfit so few rows.
+    constant = {r["split"]: r["RMSE"] for r in jobs.baseline_metrics(spark, sf001).collect()}
+    assert grid[0]["rmse"] < constant["train"], [tuple(r) for r in grid]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.responses import geocode_outcome, geocode_state, site_outcome, site_point
 from tidewater.functions.values import row_digest
-from tidewater.operators.audit import audit_exports, latest_versions, merge_latest, revision_history
+from tidewater.operators.audit import audit_exports, latest_versions, merge_latest, revision_history, row_counts
 from tidewater.operators.impute import impute_global_mean, impute_group_mean
 from tidewater.operators.metrics import regression_metrics
 from tidewater.operators.profile import exact_quantiles, sorted_counts
@@ -163,7 +163,9 @@ def test_exact_quantiles_split_a_group_that_holds_most_rows(spark):
         values = sorted(r["v"] for r in df.filter(F.col("g") == g).collect())
         assert got[g] == tuple(values[math.ceil(p * len(values)) - 1] for p in (0.25, 0.5, 0.75))
     windows = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [" in line]
-    assert windows and all(re.search(r"\], \[g#\d+, _range#\d+\], \[v#", line) for line in windows)
+    # Values are ranked within one part of a group; only the parts' sizes meet in a window of the whole group.
+    by_value = [line for line in windows if "[v#" in line]
+    assert by_value and all(re.search(r"\], \[g#\d+, _part#\d+\], \[v#", line) for line in by_value)
 
 
 def test_row_digest_tells_nulls_and_microseconds_apart(spark):
@@ -206,7 +208,7 @@ def test_latest_versions_and_late_older_version(spark):
 def test_audit_exports_counts_repeats_and_overlap(spark):
     schema = "a string, b long, export_file string"
     rows = [("x", 1, "e1"), ("x", 1, "e1"), ("y", None, "e1"), ("x", 1, "e2"), ("z", 2, "e2"), ("y", None, "e2")]
-    got = {r["export_file"]: tuple(r)[1:] for r in audit_exports(spark.createDataFrame(rows, schema)).collect()}
+    got = {r["export_file"]: tuple(r)[1:] for r in audit_exports(row_counts(spark.createDataFrame(rows, schema))).collect()}
     assert got["e1"] == (3, 2, 1, 3)
     assert got["e2"] == (3, 3, 0, 2)
     assert got[None] == (6, 5, 1, 2)

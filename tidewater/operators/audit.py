@@ -21,18 +21,25 @@ def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     return df.select(*(cols or df.columns)).distinct()
 
 
-def audit_exports(results: DataFrame, source_col: str = EXPORT) -> DataFrame:
+def row_counts(results: DataFrame, source_col: str = EXPORT) -> DataFrame:
+    """How often each export delivered each distinct row: ``_row`` (its digest), the export and ``n``."""
+    content = [c for c in results.columns if c != source_col]
+    return results.groupBy(row_digest(results, content).alias("_row"), source_col).agg(F.count(F.lit(1)).alias("n"))
+
+
+def add_row_counts(known: DataFrame, new: DataFrame, source_col: str = EXPORT) -> DataFrame:
+    """``row_counts`` of all results, from those of the known ones and the newly delivered rows."""
+    return known.unionByName(row_counts(new, source_col)).groupBy("_row", source_col).agg(F.sum("n").alias("n"))
+
+
+def audit_exports(counts: DataFrame, source_col: str = EXPORT) -> DataFrame:
     """Per export: rows, distinct rows, exact repeats and rows also delivered by another export.
 
-    Plus one row with a NULL export for the whole table, where ``overlap_rows`` counts the
-    distinct rows (ignoring the export) that two or more exports delivered.
+    ``counts`` comes from ``row_counts``. One more row with a NULL export stands for the whole table; there
+    ``overlap_rows`` counts the distinct rows (ignoring the export) that two or more exports delivered.
     """
-    content = [c for c in results.columns if c != source_col]
-    # One row per distinct full row, with its multiplicity.
-    digests = results.select(source_col, row_digest(results, content).alias("_row"))
-    per_export = digests.groupBy("_row", source_col).agg(F.count(F.lit(1)).alias("n"))
     # How many exports delivered each distinct content row.
-    exports_per_row = per_export.groupBy("_row").agg(
+    exports_per_row = counts.groupBy("_row").agg(
         F.count(F.lit(1)).alias("exports"),
         F.collect_list(F.struct(F.col(source_col).alias("export"), F.col("n").alias("n"))).alias("parts"),
     )

@@ -9,7 +9,7 @@ folder (``spark.checkpoint.dir``) and return what was written, read back.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,9 +78,20 @@ def consolidate_exports(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
-def audit_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Per export and overall: rows, distinct rows, repeats and rows shared with another export."""
-    return A.audit_exports(_results(spark, folder))
+def _result_files(spark: SparkSession, folder: str) -> tuple[dict[str, str], Callable[[Sequence[str]], DataFrame]]:
+    """The files of the results table, and a reader of some of them."""
+    path = table_path(folder, "wq_results")
+    return input_files(spark, path), lambda files: spark.read.schema(RESULTS_SCHEMA).parquet(*(files or [path]))
+
+
+def audit_exports(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Per export and overall: rows, distinct rows, repeats and rows shared with another export.
+
+    Digests of all rows are kept (at ``table``, or for the folder), so auditing a newly
+    arrived export reads its rows and the digests, not the rows of older exports.
+    """
+    root = table or f"{workspace(spark)}/tidewater/row_digests/{folder_key(folder)}"
+    return A.audit_exports(keep_current(spark, root, *_result_files(spark, folder), A.row_counts, A.add_row_counts))
 
 
 def deduplicate_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,14 +109,13 @@ def latest_result_versions(spark: SparkSession, folder: str, table: str | None =
     it was loaded later, so an older version arriving late changes nothing. If earlier
     files were replaced, the table is built anew. Each change is the table's next snapshot.
     """
-    path = table_path(folder, "wq_results")
+    files, read = _result_files(spark, folder)
 
-    def read(files: Sequence[str]) -> DataFrame:
-        results = spark.read.schema(RESULTS_SCHEMA).parquet(*(files or [path]))
-        return C.rename_columns(results, {RAW_UNIT: UNIT}).drop(EXPORT)
+    def versions(paths: Sequence[str]) -> DataFrame:
+        return C.rename_columns(read(paths), {RAW_UNIT: UNIT}).drop(EXPORT)
 
     root = table or f"{workspace(spark)}/tidewater/current_results/{folder_key(folder)}"
-    current = keep_current(spark, root, input_files(spark, path), read, lambda rows: A.latest_versions(rows, drop=()), A.merge_latest)
+    current = keep_current(spark, root, files, versions, lambda rows: A.latest_versions(rows, drop=()), A.merge_latest)
     return current.select(*RESULT_COLUMNS[:-1])
 
 
