@@ -8,7 +8,10 @@ that a boundary runs through are tested, with the even-odd rule.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import product
+from math import asin
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.geometry import contains_point, crossing_x, edges, grid_cell
@@ -164,3 +167,50 @@ def geocode_shape_agreement(locations: DataFrame, states: DataFrame, shapes: Dat
         .otherwise("disagree")
     )
     return joined.select(SITE, "geocoded_state", "shape_state", verdict.alias("verdict"))
+
+
+EARTH_KM = 6371.0
+
+
+def _great_circle_km(a: str, b: str) -> Column:
+    """Distance along the sphere between two places given as (lon, lat) in degrees."""
+    lat_a, lat_b = F.radians(f"{a}.lat"), F.radians(f"{b}.lat")
+    half_lat, half_lon = (lat_b - lat_a) / 2, (F.radians(f"{b}.lon") - F.radians(f"{a}.lon")) / 2
+    h = F.sin(half_lat) ** 2 + F.cos(lat_a) * F.cos(lat_b) * F.sin(half_lon) ** 2
+    return 2 * EARTH_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def nearest_places(places: DataFrame, key: str, k: int) -> DataFrame:
+    """The ``k`` nearest other places of each: ``key``, ``neighbour`` and ``km``, ties by key.
+
+    ``places`` has ``lon`` and ``lat``, and each ``key`` once. They are points on a unit sphere cut into
+    cubes, so neither the date line nor the poles need care. A place searches the cubes around its own; if
+    they may miss a near one, it searches again with larger cubes.
+    """
+    lon, lat = F.radians("lon"), F.radians("lat")
+    spots = places.select(key, "lon", "lat", (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"))
+    spots = with_known_size(spots)
+    # Of places at one spot, only the first can be anyone's nearest.
+    first = F.row_number().over(Window.partitionBy("lon", "lat").orderBy(key))
+    targets = with_known_size(spots.withColumn("_at", first).filter(F.col("_at") <= k + 1).drop("_at"))
+    side = min(2.0, 4 / max(spots.count(), 1) ** 0.5)
+    open_, found = spots, None
+    while True:
+        cells = {f"c{axis}": F.floor(F.col(axis) / side) for axis in "xyz"}
+        steps = F.array(*[F.struct(*[F.lit(d).alias(axis) for axis, d in zip("xyz", offset)]) for offset in product((-1, 0, 1), repeat=3)])
+        asking = open_.withColumns(cells).withColumn("_step", F.explode(steps))
+        asking = asking.withColumns({f"c{axis}": F.col(f"c{axis}") + F.col(f"_step.{axis}") for axis in "xyz"}).alias("a")
+        same_cell = [F.col(f"a.c{axis}") == F.col(f"b.c{axis}") for axis in "xyz"]
+        pairs = asking.join(targets.withColumns(cells).alias("b"), [*same_cell, F.col(f"a.{key}") != F.col(f"b.{key}")])
+        pairs = pairs.select(F.col(f"a.{key}").alias(key), F.col(f"b.{key}").alias("neighbour"), _great_circle_km("a", "b").alias("km"))
+        rank = F.row_number().over(Window.partitionBy(key).orderBy("km", "neighbour"))
+        near = with_known_size(pairs.withColumn("_rank", rank).filter(F.col("_rank") <= k))
+        # All places within a cube's side were compared; sides of 2 reach around the whole sphere.
+        reach = float("inf") if side >= 2 else 2 * EARTH_KM * asin(side / 2)
+        done = near.filter((F.col("_rank") == k) & (F.col("km") < reach)).select(key) if side < 2 else open_.select(key)
+        kept = near.join(done, key, "left_semi").drop("_rank")
+        found = kept if found is None else found.union(kept)
+        open_ = with_known_size(open_.join(done, key, "left_anti"))
+        if open_.isEmpty():
+            return found
+        side = min(2.0, side * 3)

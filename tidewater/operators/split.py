@@ -16,11 +16,19 @@ SPLITS = ("train", "validation", "test")
 
 def unit_hash(seed: int, date_col: str, site_col: str) -> Column:
     """u in [0, 1): the first 8 hex digits of MD5('seed|YYYY-MM-DD|site') over 2^32."""
-    text = F.concat_ws("|", F.lit(str(seed)), F.date_format(F.col(date_col), "yyyy-MM-dd"), F.col(site_col))
+    return _unit(F.concat_ws("|", F.lit(str(seed)), F.date_format(F.col(date_col), "yyyy-MM-dd"), F.col(site_col)))
+
+
+def _unit(text: Column) -> Column:
     head = F.substring(F.md5(text), 1, 8)
     return F.conv(head, 16, 10).cast("long") / F.lit(float(2 ** 32))
 
 
+def site_fold(seed: int, site_col: str, folds: int = 3) -> Column:
+    """The fold in [0, folds) of a site, shared by all its samples, from the hash of 'seed|site'."""
+    return F.floor(_unit(F.concat_ws("|", F.lit(str(seed)), F.col(site_col))) * folds).cast("int")
+
+
 def split_label(u: Column, weights: Sequence[float] = (0.6, 0.2, 0.2), names: Sequence[str] = SPLITS) -> Column:
     """The split whose cumulative weight interval holds ``u``."""
     total = float(sum(weights))

@@ -22,15 +22,18 @@ from tidewater.operators import audit as A
 from tidewater.operators import clean as C
 from tidewater.operators import geo as G
 from tidewater.operators import profile as Q
+from tidewater.operators import readings as W
 from tidewater.operators import storms as S
 from tidewater.operators.clean import keep_ranges
 from tidewater.operators.harmonise import harmonise
+from tidewater.operators.impute import impute_group_mean
 from tidewater.operators.metrics import regression_metrics
 from tidewater.operators.reshape import collect_lists
 from tidewater.operators.scale import standardize_by
+from tidewater.operators.split import site_fold
 from tidewater.plans import methods as M
 from tidewater.plans import presets as P
-from tidewater.plans.samples import filter_results, prepare_samples, quarantine_reason, unbounded_samples
+from tidewater.plans.samples import current_readings, filter_results, prepare_samples, quarantine_reason, unbounded_samples
 from tidewater.session import folder_key, input_files, job_folder, workspace
 from tidewater.sources import csv as CSV
 from tidewater.sources import exports as X
@@ -525,6 +528,21 @@ def approx_median_ph_by_state(spark: SparkSession, folder: str) -> DataFrame:
                       F.get("_q", 1).cast("float").alias("p90"))
 
 
+def unusual_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings far outside the usual range of their own site, such as unit mix-ups and probe faults."""
+    return W.unusual_readings(current_readings(_results(spark, folder)))
+
+
+def site_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and measure whether values rise or fall over the years, seasons aside."""
+    return W.site_trends(current_readings(_results(spark, folder)))
+
+
+def neighbour_contrast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's usual pH against that of its five nearest sites."""
+    return W.neighbour_contrast(current_readings(_results(spark, folder)), _locations(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Model inputs and models
 # ---------------------------------------------------------------------------
@@ -716,3 +734,43 @@ def tune_boosting_cv(spark: SparkSession, folder: str) -> DataFrame:
         return tune_boosting_rounds(table.filter(F.col("split") == "train"), R.boosted(P.LABEL), [3, 4, 5, 6], [10, 20, 40], P.LABEL)
     finally:
         table.unpersist()
+
+
+def measure_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much worse the tuned tree predicts validation pH when it is retrained without a measure."""
+    out = _state_mean_outputs(spark, folder)
+    best = best_params(M.read_tuning(spark, out)).first()
+    table, estimators = read_current(spark, out.inputs), {}
+    for name in (None, *M.SCALED):
+        column = f"without_{name}"
+        table = R.assemble(table, [scaled for feature, scaled in M.SCALED.items() if feature != name], column)
+        estimators[name or "none"] = R.tree(P.LABEL, column, best["maxDepth"], min_instances=best["minInstancesPerNode"])
+    table = table.cache()
+    models = R.fit_all(estimators, table.filter(F.col("split") == "train"))
+    held_out = table.filter(F.col("split") == "validation")
+    scores = {name: regression_metrics(model.transform(held_out), P.LABEL, R.PREDICTION).first() for name, model in models.items()}
+    table.unpersist()
+    rows = [(name, m["RMSE"], m["R2"], m["RMSE"] - scores["none"]["RMSE"]) for name, m in scores.items()]
+    return spark.createDataFrame(rows, "left_out string, RMSE double, R2 double, RMSE_increase double")
+
+
+def unseen_site_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each regressor predicts pH at sites of which it has seen no sample.
+
+    Sites are dealt to three folds; each is predicted by models fitted on the other two,
+    whose samples alone set the means that replace zeros. Features aren't scaled.
+    """
+    run = _run_folder(spark, "unseen_site_errors", folder)
+    samples = _state_samples(spark, folder).withColumn("fold", site_fold(P.SPLIT_SEED, SITE))
+    samples = M.materialize(spark, samples, f"{run}/samples")
+    for fold in range(3):
+        seen = F.col("fold") != fold
+        filled = M.scale(impute_group_mean(samples, P.IMPUTED, "State", seen), P.STATE_MEAN_RAW)
+        table = R.assemble(filled, list(M.SCALED.values())).cache()
+        for name, model in R.fit_all(R.default_estimators(P.LABEL), table.filter(seen)).items():
+            scored = model.transform(table.filter(~seen)).select(F.lit(name).alias("Model"), SITE, P.LABEL, R.PREDICTION)
+            scored.write.mode("append").parquet(f"{run}/predictions")
+        table.unpersist()
+    predicted = spark.read.parquet(f"{run}/predictions")
+    sites = predicted.groupBy("Model").agg(F.count_distinct(SITE).alias("sites"))
+    return regression_metrics(predicted, P.LABEL, R.PREDICTION, by=["Model"]).join(sites, "Model").select("Model", "samples", "sites", "RMSE", "R2")

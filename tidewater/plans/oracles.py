@@ -431,7 +431,63 @@ SELECT s.ActivityStartDate, s.MonitoringLocationIdentifier, s.routine_date,
 FROM storms s LEFT JOIN samples r ON r.MonitoringLocationIdentifier = s.MonitoringLocationIdentifier
   AND r.ActivityStartDate = s.routine_date"""
 
+READINGS_WITH = f"""WITH harmonised AS ({HARMONISE_RESULTS_SQL}),
+latest AS (
+  SELECT DISTINCT ResultIdentifier, LastUpdated, export_file, ActivityStartDate AS day, MonitoringLocationIdentifier AS site
+  FROM wq_results
+  QUALIFY rank() OVER (PARTITION BY ResultIdentifier ORDER BY LastUpdated DESC, export_file DESC) = 1
+),
+readings AS (
+  SELECT DISTINCT ResultIdentifier, day, site, measure, value
+  FROM harmonised JOIN latest USING (ResultIdentifier, LastUpdated, export_file)
+  WHERE value IS NOT NULL AND day IS NOT NULL AND site IS NOT NULL
+)"""
+
+UNUSUAL_READINGS_SQL = f"""{READINGS_WITH},
+usual AS (SELECT site, measure, quantile_disc(value, 0.5) AS m FROM readings GROUP BY ALL HAVING count(*) >= 10),
+spread AS (SELECT site, measure, quantile_disc(abs(value - m), 0.5) AS d FROM readings JOIN usual USING (site, measure) GROUP BY ALL)
+SELECT ResultIdentifier, day, site, measure, value, m, CASE WHEN d > 0 THEN (value - m) / (1.4826 * d) END AS score
+FROM readings JOIN usual USING (site, measure) JOIN spread USING (site, measure)
+WHERE CASE WHEN d > 0 THEN abs((value - m) / (1.4826 * d)) > 3 ELSE value <> m END"""
+
+SITE_TRENDS_SQL = f"""{READINGS_WITH},
+monthly AS (
+  SELECT site, measure, year(day) AS y, month(day) AS m, quantile_disc(value, 0.5) AS x FROM readings GROUP BY ALL
+),
+pairs AS (
+  SELECT a.site, a.measure, b.x - a.x AS change, b.y - a.y AS years
+  FROM monthly a JOIN monthly b ON a.site = b.site AND a.measure = b.measure AND a.m = b.m AND a.y < b.y
+),
+variance AS (
+  SELECT site, measure, sum(n * (n - 1) * (2 * n + 5) / 18) AS v
+  FROM (SELECT site, measure, m, count(*) AS n FROM monthly GROUP BY ALL) GROUP BY ALL
+),
+scores AS (
+  SELECT site, measure, count(*) AS pairs, sum(sign(change))::BIGINT AS score, round(median(change / years), 6) AS slope
+  FROM pairs GROUP BY ALL
+)
+SELECT site, measure, pairs, score, slope, CASE WHEN score = 0 THEN 0 ELSE (score - sign(score)) / sqrt(v) END AS z
+FROM scores JOIN variance USING (site, measure)"""
+
+NEIGHBOUR_CONTRAST_SQL = f"""{READINGS_WITH},
+locations AS ({RESOLVE_SITE_LOCATIONS_SQL}),
+sites AS (
+  SELECT site, quantile_disc(value, 0.5) AS ph, any_value(lon) AS lon, any_value(lat) AS lat
+  FROM readings JOIN locations ON MonitoringLocationIdentifier = site WHERE measure = 'pH' GROUP BY site
+),
+near AS (
+  SELECT a.site, b.ph, 2 * 6371 * asin(sqrt(sin(radians(b.lat - a.lat) / 2) ** 2
+    + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2)) AS km
+  FROM sites a JOIN sites b ON a.site <> b.site
+  QUALIFY row_number() OVER (PARTITION BY a.site ORDER BY km, b.site) <= 5
+)
+SELECT site, any_value(s.ph), count(km)::INTEGER, max(km), quantile_disc(n.ph, 0.5), any_value(s.ph) - quantile_disc(n.ph, 0.5)
+FROM sites s LEFT JOIN near n USING (site) GROUP BY site"""
+
 ORACLES = {
+    "unusual_readings": UNUSUAL_READINGS_SQL,
+    "site_trends": SITE_TRENDS_SQL,
+    "neighbour_contrast": NEIGHBOUR_CONTRAST_SQL,
     "harmonise_results": HARMONISE_RESULTS_SQL,
     "storm_response": STORM_RESPONSE_SQL,
     "clean_samples": CLEAN_SAMPLES_SQL,

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.values import is_decimal_text, parse_number, recode
 from tidewater.operators.clean import keep_ranges, keep_values, rename_columns, require
+from tidewater.operators.harmonise import harmonise
+from tidewater.operators.joins import with_known_size
 from tidewater.operators.reshape import pivot_first
 from tidewater.plans import presets as P
-from tidewater.sources.tables import (DATE, EVENT, LOADED, NAME, RAW_UNIT, RESULT_ID, SITE, UNIT,
+from tidewater.sources.tables import (DATE, EVENT, EXPORT, LOADED, NAME, RAW_UNIT, RESULT_ID, SITE, UNIT,
                                       VALUE)
 
 SAMPLE_ORDER = (RESULT_ID, LOADED)
@@ -86,3 +88,15 @@ def quarantine_reason():
         .when(value.isNull(), "no_value")
         .when(~F.coalesce(readable, F.lit(False)), "unreadable")
     )
+
+
+def current_readings(results: DataFrame) -> DataFrame:
+    """Each result's latest version as ``measure`` and ``value``, if it has a value, a date and a site.
+
+    Of versions loaded at the same time, the one from the export that sorts last counts.
+    """
+    row = F.struct(DATE, SITE, NAME, RAW_UNIT, VALUE)
+    latest = results.groupBy(RESULT_ID).agg(F.max_by(row, F.struct(LOADED, EXPORT)).alias("_row")).select(RESULT_ID, "_row.*")
+    found = harmonise(latest, NAME, RAW_UNIT, VALUE, P.CONVERSIONS, {"pH": P.PH_WORDS})
+    known = found.filter(F.col("value").isNotNull() & F.col(DATE).isNotNull() & F.col(SITE).isNotNull())
+    return with_known_size(known.select(RESULT_ID, DATE, SITE, "measure", "value"))
