@@ -21,12 +21,13 @@ from tidewater.models.tuning import best_params, tune_boosting_rounds
 from tidewater.operators import audit as A
 from tidewater.operators import clean as C
 from tidewater.operators import geo as G
+from tidewater.operators import impute as I
 from tidewater.operators import profile as Q
 from tidewater.operators import readings as W
 from tidewater.operators import storms as S
 from tidewater.operators.clean import keep_ranges
 from tidewater.operators.harmonise import harmonise
-from tidewater.operators.impute import impute_group_mean
+from tidewater.operators.joins import with_known_size
 from tidewater.operators.metrics import regression_metrics
 from tidewater.operators.reshape import collect_lists
 from tidewater.operators.scale import standardize_by
@@ -765,7 +766,7 @@ def unseen_site_errors(spark: SparkSession, folder: str) -> DataFrame:
     samples = M.materialize(spark, samples, f"{run}/samples")
     for fold in range(3):
         seen = F.col("fold") != fold
-        filled = M.scale(impute_group_mean(samples, P.IMPUTED, "State", seen), P.STATE_MEAN_RAW)
+        filled = M.scale(I.impute_group_mean(samples, P.IMPUTED, "State", seen), P.STATE_MEAN_RAW)
         table = R.assemble(filled, list(M.SCALED.values())).cache()
         for name, model in R.fit_all(R.default_estimators(P.LABEL), table.filter(seen)).items():
             scored = model.transform(table.filter(~seen)).select(F.lit(name).alias("Model"), SITE, P.LABEL, R.PREDICTION)
@@ -774,3 +775,56 @@ def unseen_site_errors(spark: SparkSession, folder: str) -> DataFrame:
     predicted = spark.read.parquet(f"{run}/predictions")
     sites = predicted.groupBy("Model").agg(F.count_distinct(SITE).alias("sites"))
     return regression_metrics(predicted, P.LABEL, R.PREDICTION, by=["Model"]).join(sites, "Model").select("Model", "samples", "sites", "RMSE", "R2")
+
+
+def compare_imputations(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely means over all, state, state and month, or site match known validation values.
+
+    All means are taken over training samples. Groups without any use their state's mean.
+    Zeros count as missing, so they aren't compared.
+    """
+    samples = _split_samples(spark, folder, P.STATE_MEAN).withColumn("month", F.month(DATE))
+    train, is_train = samples.filter("split = 'train'"), F.col("split") == "train"
+    known = {m: F.when(is_train, F.col(m).cast("double")) for m in P.IMPUTED}
+    for method in ("global", "state"):
+        samples = samples.withColumns({f"{method}_{m}": x for m, x in known.items()})
+    samples = I.impute_global_mean(samples, [f"global_{m}" for m in P.IMPUTED], is_train)
+    samples = I.impute_group_mean(samples, [f"state_{m}" for m in P.IMPUTED], "State", is_train, missing="null")
+    for method, by in {"state_month": ["State", "month"], "site": [SITE]}.items():
+        found = with_known_size(train.groupBy(*by).agg(*[F.avg(m).alias(f"{method}_{m}") for m in P.IMPUTED]))
+        samples = Q.null_safe_join(samples, found, by)
+    errors = {}
+    for measure in P.IMPUTED:
+        compared = (F.col("split") == "validation") & (F.col(measure) != 0)
+        for method in ("global", "state", "state_month", "site"):
+            error = F.coalesce(f"{method}_{measure}", f"state_{measure}") - F.col(measure)
+            errors[measure, method] = F.struct(
+                F.lit(measure).alias("measure"), F.lit(method).alias("method"),
+                F.count_if(compared).alias("samples"), F.sqrt(F.avg(F.when(compared, error * error))).alias("RMSE"))
+    return samples.agg(F.array(*errors.values()).alias("_all")).select(F.explode("_all").alias("_e")).select("_e.*")
+
+
+def complete_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """All samples without gaps: missing measures filled, missing pH predicted, and filled ones named (written).
+
+    Measures that are missing or zero become their state's training mean, as in the model's
+    inputs, and the saved tree predicts the pH of samples that report none.
+    """
+    model = M.load_tree(_state_mean_outputs(spark, folder).model)
+    run = _run_folder(spark, "complete_samples", folder)
+    samples = keep_ranges(unbounded_samples(_results(spark, folder)), P.BOUNDS, keep_nulls=True)
+    samples = samples.filter(F.coalesce(*P.BOUNDS).isNotNull())
+    samples = M.state_samples(M.materialize(spark, samples, f"{run}/reported"), read_table(spark, folder, "site_lookups"),
+                              read_table(spark, folder, "geocode_lookups"))
+    # Only samples that report everything are the models' training samples.
+    whole = F.lit(True)
+    for measure in P.BOUNDS:
+        whole = whole & F.col(measure).isNotNull()
+    is_train = (F.col("split") == "train") & F.col("_whole")
+    gaps = F.array_compact(F.array(*[F.when(F.col(m).isNull() | (F.col(m) == 0), F.lit(m)) for m in P.IMPUTED]))
+    samples = M.split_samples(samples).withColumns({"_whole": whole, "filled": gaps})
+    samples = M.materialize(spark, I.impute_group_mean(samples, P.IMPUTED, "State", is_train, missing="both"), f"{run}/filled")
+    scaled = R.assemble(standardize_by(samples, M.SCALED, is_train), list(M.SCALED.values()))
+    predicted = model.transform(scaled).withColumn(R.PREDICTION, F.when(F.col(P.LABEL).isNull(), F.col(R.PREDICTION)))
+    return _written(spark, _model_columns(predicted, "State", R.PREDICTION, "filled").select(
+        *KEYS, "State", *P.IMPUTED, "HydrologicEvent", P.LABEL, R.PREDICTION, "filled"), f"{run}/samples")
