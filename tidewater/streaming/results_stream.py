@@ -49,7 +49,8 @@ def _written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """What a stream has written at ``path``: an empty table if no row has arrived yet."""
     if not input_files(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    # The batch that wrote a row is known from its folder, and given back only if asked for.
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def _run(query: StreamingQuery) -> None:
