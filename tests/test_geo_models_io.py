@@ -76,7 +76,7 @@ def test_shape_states_matches_brute_force(spark, cell_size):
 
 def test_inner_cells_hold_no_edge(spark):
     shapes = spark.createDataFrame(SHAPES, STATE_SHAPES_SCHEMA)
-    cells = {(r["region_id"], r["cx"], r["cy"]): r["inner"] for r in region_cells(region_rows(shapes, 0.5), 0.5).collect()}
+    cells = {(r["region_id"], r["cx"], r["cy"]): r["edges"] is None for r in region_cells(region_rows(shapes, 0.5), 0.5).collect()}
     assert cells[1, 1, 1] and cells[2, 21, 5] and not cells[1, 0, 3]
     # The hole's inside belongs to the enclave alone.
     assert (2, 25, 5) not in cells and cells[3, 25, 5]

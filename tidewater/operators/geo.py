@@ -101,9 +101,10 @@ def region_rows(shapes: DataFrame, cell_size: float) -> DataFrame:
 
 
 def region_cells(rows: DataFrame, cell_size: float) -> DataFrame:
-    """(region_id, cx, cy, inner) for the grid cells that a region reaches, from its ``region_rows``.
+    """(region_id, cx, cy, edges) for the grid cells that a region reaches, from its ``region_rows``.
 
-    ``inner`` marks cells without an edge, which lie inside the region as a whole.
+    ``edges`` are those of the row that a point in the cell may have to its east. They are NULL for cells
+    without an edge, which lie inside the region as a whole.
     """
     bottom = F.col("cy") * cell_size
     room = cell_size * 1e-6
@@ -122,7 +123,8 @@ def region_cells(rows: DataFrame, cell_size: float) -> DataFrame:
     # A cell without an edge lies inside if its centre does.
     inner = ~F.array_contains("touched", F.col("cx"))
     middle = contains_point("edges", (F.col("cx") + 0.5) * cell_size, (F.col("cy") + 0.5) * cell_size)
-    return cells.filter(~inner | middle).select("region_id", "cx", "cy", inner.alias("inner"))
+    eastern = F.filter("edges", lambda e: F.greatest(e["x1"], e["x2"]) >= F.col("cx") * cell_size - room)
+    return cells.filter(~inner | middle).select("region_id", "cx", "cy", F.when(~inner, eastern).alias("edges"))
 
 
 def shape_states(locations: DataFrame, shapes: DataFrame, cell_size: float = 1.0) -> DataFrame:
@@ -133,15 +135,12 @@ def shape_states(locations: DataFrame, shapes: DataFrame, cell_size: float = 1.0
     The index is broadcast by its size in bytes. Points on a shared edge go to the region
     east (or north) of it.
     """
-    rows = with_known_size(region_rows(shapes, cell_size))
-    cells = with_known_size(region_cells(rows, cell_size))
+    cells = with_known_size(region_cells(region_rows(shapes, cell_size), cell_size))
     points = locations.select(
         SITE, "lon", "lat",
         grid_cell("lon", cell_size).alias("cx"), grid_cell("lat", cell_size).alias("cy"),
     )
-    candidates = points.join(cells, ["cx", "cy"])
-    tested = candidates.filter("not inner").join(rows, ["region_id", "cy"]).filter(contains_point("edges", "lon", "lat"))
-    inside = candidates.filter("inner").select(SITE, "region_id").union(tested.select(SITE, "region_id"))
+    inside = points.join(cells, ["cx", "cy"]).filter(F.col("edges").isNull() | contains_point("edges", "lon", "lat"))
     inside = inside.groupBy(SITE).agg(F.min("region_id").alias("region_id"))
     names = shapes.select("region_id", "state_name")
     return (
