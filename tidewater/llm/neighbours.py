@@ -123,11 +123,13 @@ def nearest_neighbours(
     """The ``k`` vectors with the largest inner product for every row that ``is_query`` marks.
 
     Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score``, ties by id; a row with the
-    query's own id isn't its neighbour. Every row is indexed, in blocks of ``block_rows``, and every query
-    searches all of them, until vectors as near as its k-th best are missed with a chance
-    of at most ``missed``. Vectors that are NULL, zero, or hold NULL or not finite entries
-    take no part; shorter ones end in zeros. Rows that repeat an id and vector count once, and
-    rows without an id are left out. An empty table gives an empty result.
+    query's own id isn't its neighbour. Every row is indexed, in blocks of ``block_rows``, and
+    every query searches all of them, until vectors as near as its k-th best are missed with a
+    chance of at most ``missed``.
+
+    Vectors that are NULL, zero, or hold NULL or not finite entries take no part; shorter ones
+    end in zeros. Rows that repeat an id and vector count once, and rows without an id are left
+    out. Other columns are ignored, and an empty table gives an empty result.
     """
     part = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("v"), is_query.alias("q"))
     part = part.filter(F.col("id").isNotNull() & is_finite("v") & F.exists("v", lambda x: x != 0)).distinct()

@@ -173,13 +173,15 @@ def sums_over_subtrees(nodes: DataFrame, steps: DataFrame, values: list[str], pa
     tree = nodes.select("node", "parent", "conv_id", "depth", "weight", *values, F.lit(ROOT).alias("part"))
     found = []
     while True:
-        large = saved(tree.filter((F.col("node") == F.col("part")) & (F.col("weight") > part_weight)).select("part", F.col("weight").alias("whole"), F.col("depth").alias("top")), "large-parts")
+        heavy = tree.filter((F.col("node") == F.col("part")) & (F.col("weight") > part_weight))
+        large = saved(heavy.select("part", F.col("weight").alias("whole"), F.col("depth").alias("top")), "large-parts")
         if large.isEmpty():
             break
         inside = tree.join(large, "part")
         # Nodes that hold over half of a part lie on one branch; the lowest is the centroid.
-        centres = inside.filter("2 * weight > whole").groupBy("part", "top").agg(F.max_by(F.struct("node", "conv_id", "depth", "weight"), "depth").alias("c"))
-        centres = saved(centres.select("part", "top", *[F.col(f"c.{x}").alias(f"c_{x}") for x in ("node", "conv_id", "depth", "weight")]), "centroids")
+        about = ["node", "conv_id", "depth", "weight"]
+        centres = inside.filter("2 * weight > whole").groupBy("part", "top").agg(F.max_by(F.struct(*about), "depth").alias("c"))
+        centres = saved(centres.select("part", "top", *[F.col(f"c.{x}").alias(f"c_{x}") for x in about]), "centroids")
         branches = steps.select("conv_id", F.col("depth").alias("_depth"), F.col("node").alias("_branch"), F.col("parent").alias("_above"))
         placed = (
             inside.drop("top", "whole")
@@ -218,12 +220,14 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, part_w
     """The trie of conversations given as ``conv_id``, ``turn``, ``role`` and ``text``.
 
     ``nodes`` has for each distinct sequence of first turns its ``node`` and ``parent``, its
-    ``depth``, the smallest ``conv_id`` that begins so and that of its parent, the number of such conversations
-    (``n_convs``), of longer sequences by one turn (``n_children``), of leaves below it
-    (``n_leaves``, itself if it is one), and ``saved_bytes``: the text bytes that needn't be
-    processed again if every node below is processed once. ``conversations`` lists ids that may be without turns; they end
-    at the root. Turns are ordered as by ``number_turns``, so repeated rows are repeated
-    turns; NULL ids are left out, and other columns ignored. Without conversations there are no nodes.
+    ``depth``, the smallest ``conv_id`` that begins so and that of its parent, the number of
+    such conversations (``n_convs``), of longer sequences by one turn (``n_children``), of
+    leaves below it (``n_leaves``, itself if it is one), and ``saved_bytes``: the text bytes
+    that needn't be processed again if every node below is processed once.
+
+    ``conversations`` lists ids that may be without turns; they end at the root. Turns are
+    ordered as by ``number_turns``, so repeated rows are repeated turns. NULL ids are left
+    out, and other columns ignored. Without conversations there are no nodes.
     """
     steps = _steps(turns, conversations)
     lengths = steps.groupBy("conv_id").agg(F.max("depth").alias("length"))

@@ -115,9 +115,10 @@ def shard_by_bytes(
     The shards' bytes differ by about ``tolerance`` of a shard, or by the size of one
     document where documents are larger than that. A document counts the UTF-8 bytes of its
     text plus one, or ``size_column``. Copies of a text share a shard, which then differs by
-    their size; only those that hold over ``parted_share`` of a shard together are parted. NULL texts are empty, NULL ids come first, and
-    repeated rows lie together. Columns of ``docs`` with the two names are replaced. An
-    empty table gives an empty result.
+    their size; only those that hold over ``parted_share`` of a shard together are parted.
+
+    NULL texts are empty, NULL ids come first, and repeated rows lie together. Columns of
+    ``docs`` with the two names are replaced. An empty table gives an empty result.
     """
     docs = docs.drop("shard", "slot")
     size = F.col(size_column) if size_column else F.coalesce(F.octet_length(text_column), F.lit(0)) + 1

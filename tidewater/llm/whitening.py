@@ -89,9 +89,9 @@ def whiten(vectors: DataFrame, vector_column: str = "embedding", components: int
     """Add ``whitened``, each vector's leading ``components`` (all by default) scaled to variance 1.
 
     Rows whose vector is NULL or has an entry that is NULL or not finite are dropped.
-    Vectors shorter than the longest end in zeros. Components come by falling variance; those without any
-    are left out, so equal vectors get an empty list. Repeated rows each count. A
-    column of that name is replaced, and an empty table gives an empty result.
+    Vectors shorter than the longest end in zeros. Components come by falling variance;
+    those without any are left out, so equal vectors get an empty list. Repeated rows each
+    count. A column of that name is replaced, and an empty table gives an empty result.
     """
     spark = vectors.sparkSession
     kept, n = numbered_rows(vectors.filter(is_finite(vector_column)).drop("whitened"))
