@@ -36,21 +36,29 @@ def test_byte_encoder_equals_library_and_decodes(text):
     assert BYTES.decode(ids) == BYTE_LIBRARY.decode(ids, skip_special_tokens=False) == text
 
 
-@settings(max_examples=400, deadline=None)
-@given(TEXTS, st.integers(1, 9))
-def test_joined_leaves_equal_the_whole(text, size):
+def in_leaves(text, size):
     leaves = BYTES.leaves(text, size)
-    assert "".join(t for t, _, _ in leaves) == text
-    joined = BYTES.join_all([(BYTES.encode_leaf(t, unsplit), continues) for t, unsplit, continues in leaves])
-    assert joined == BYTES.encode(text)
+    assert "".join(leaves) == text
+    return BYTES.join_all([BYTES.encode(leaf) for leaf in leaves])
+
+
+@settings(max_examples=800, deadline=None)
+@given(TEXTS, st.integers(1, 40))
+def test_joined_leaves_equal_the_whole(text, size):
+    assert in_leaves(text, size) == BYTE_LIBRARY.encode(text, add_special_tokens=False).ids
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet="aeinrstohlé", min_size=2, max_size=200), st.integers(1, 30))
 def test_joins_inside_one_long_word(text, size):
-    leaves = BYTES.leaves(text, size)
-    joined = BYTES.join_all([(BYTES.encode_leaf(t, unsplit), continues) for t, unsplit, continues in leaves])
-    assert joined == BYTES.encode(text)
+    assert in_leaves(text, size) == BYTE_LIBRARY.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("piece", ["the cat's 12 hats, ", "word", "中文。", "文", " ", "\n\n ", "'ll", "<|endoftext|>", "<|end", "ab-12 "])
+@pytest.mark.parametrize("size", [333, 1000])
+def test_joins_of_long_halves_re_encode_growing_windows(piece, size):
+    text = piece * 700
+    assert in_leaves(text, size) == BYTE_LIBRARY.encode(text, add_special_tokens=False).ids
 
 
 @settings(max_examples=400, deadline=None)

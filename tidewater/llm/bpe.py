@@ -7,10 +7,13 @@ define the result.
 
 from __future__ import annotations
 
+import bisect
 import functools
+import itertools
 import json
 import re
 import unicodedata
+from collections.abc import Iterable
 
 import numpy as np
 import tiktoken
@@ -22,6 +25,9 @@ PLAIN_TEXT = re.compile(f"[\t\n\r -~{LATIN}]*")
 PLAIN_WORD = re.compile(f"[!-~{LATIN}]*")
 #: The split pattern that byte-level tokenizer files imply.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The last place where a text is split whatever surrounds it: a word's end before a blank, or before
+#: a full-width mark in scripts without blanks.
+SURE_SPLIT = re.compile(r".*(?:[\w!-~](?=[ \n])|[ぁ-んァ-ヶ一-龥](?=[、。！，：；？]))", re.DOTALL)
 
 
 def byte_letters() -> list[str]:
@@ -45,7 +51,10 @@ class ByteEncoder:
         byte = {c: b for b, c in enumerate(self.letters)}
         self.vocabulary = {i: bytes(map(byte.get, piece)) for piece, i in content["model"]["vocab"].items()}
         special = {t["content"]: t["id"] for t in content["added_tokens"]}
+        if any(SURE_SPLIT.match(s) for s in special):
+            raise ValueError("special tokens must not hold a word's end before a blank")
         self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
+        self.longest_special = max(map(len, special), default=0)
         self.bytes_of = self.vocabulary | {i: s.encode() for s, i in special.items()}
 
     # Both are built at first use: tasks that only decode need neither.
@@ -71,51 +80,100 @@ class ByteEncoder:
         """The text of ids; bytes that are no UTF-8 become replacement characters."""
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
-    def leaves(self, text: str, size: int) -> list[tuple[str, bool, bool]]:
-        """Cut a text into leaves of about ``size`` characters: (text, unsplit, continues).
-
-        Leaves end where the tokenizer splits the text, so their ids simply follow each
-        other. A part longer than ``size`` without such a place is ``unsplit``: it is cut
-        anywhere, and each of its leaves but the first ``continues`` the one before.
-        """
-        found, start, last, at, open_end = [], 0, 0, 0, False
-        for end, open_next in self._splits(text):
-            if end - at > size and not self.special.fullmatch(text, at, end):
-                whole = last if open_end else at
-                found += [(text[start:whole], False, False)] if whole > start else []
-                found += [(text[whole:at], True, False)] if at > whole else []
-                found += [(text[i : min(i + size, end)], True, i > at) for i in range(at, end, size)]
+    def leaves(self, text: str, size: int) -> list[str]:
+        """Cut a text into leaves of about ``size`` characters, anywhere but inside special tokens."""
+        special = [found.span() for found in self.special.finditer(text)]
+        found, start = [], 0
+        for end in range(size, len(text), size):
+            before = bisect.bisect_left(special, (end,))
+            end = max(end, special[before - 1][1]) if before else end
+            if end > start:
+                found.append(text[start:end])
                 start = end
-            elif end - start >= size and not open_next:
-                found.append((text[start:end], False, False))
-                start = end
-            last, at, open_end = at, end, open_next and start < end
-        return found + [(text[start:], False, False)] * (start < len(text))
-
-    def _splits(self, text: str) -> list[tuple[int, bool]]:
-        """The places where the tokenizer splits a text, its end included.
+        return found + [text[start:]] * (start < len(text))
 
-        A place is open if white space before it would be split otherwise at a text's end.
-        """
+    def _splits(self, text: str) -> list[int]:
+        """The places where the tokenizer splits a text, its end included."""
         ends, at = [], 0
         for found in [*self.special.finditer(text), None]:
             plain = text[at : found.start() if found else len(text)]
-            for _, (_, end) in self.library.pre_tokenizer.pre_tokenize_str(plain) if plain else []:
-                ends.append((at + end, end < len(plain) and plain[end - 1].isspace()))
+            ends += [at + end for _, (_, end) in self.library.pre_tokenizer.pre_tokenize_str(plain)] if plain else []
             if found:
                 at = found.end()
-                ends.append((at, False))
+                ends.append(at)
         return ends
 
-    def encode_leaf(self, text: str, unsplit: bool) -> list[int]:
-        """The ids of one leaf; an unsplit one is encoded by merges alone."""
-        return self._merged(text.encode()) if unsplit else self.encode(text)
-
     def _merged(self, piece: bytes) -> list[int]:
+        """The ids of a part that the tokenizer doesn't split."""
         return [t.id for t in self.library.model.tokenize("".join(map(self.letters.__getitem__, piece)))]
 
+    def _part(self, text: str) -> list[int]:
+        return self.library.encode(text, add_special_tokens=False).ids if self.special.fullmatch(text) else self._merged(text.encode())
+
+    def _text(self, ids: list[int]) -> str:
+        """The text of some ids from a longer row, without characters cut at either end."""
+        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "ignore")
+
+    def _count(self, ids: Iterable[int], text: str) -> int:
+        """How many of the ids make up a text that ends where one of them does."""
+        size, count = len(text.encode()), 0
+        for i in ids if size else ():
+            size -= len(self.bytes_of[i])
+            count += 1
+            if size <= 0:
+                break
+        return count
+
+    def _last_words(self, ids: list[int]) -> str:
+        """The end of a text, from a place where it is split whatever follows."""
+        width = 16
+        while True:
+            text = self._text(ids[-width:])
+            place = SURE_SPLIT.match(text)
+            if place or width >= len(ids):
+                return text[place.end() :] if place else text
+            width *= 2
+
     def join(self, left: list[int], right: list[int]) -> list[int]:
-        """The ids of an unsplit text from the ids of its two halves.
+        """The ids of a text from those of its two halves, which may be cut at any character.
+
+        A window around the join is split again. Up to some place its splits are the left
+        half's own, and from the first place that it shares with the right half they are
+        the right half's own; the window grows until it holds such a place. The ids outside
+        these two places stand, and only what lies between them is encoded again.
+        """
+        before = self._last_words(left)
+        old_before, cut = self._splits(before), len(before)
+        width = max(16, cut // 4)
+        while True:
+            after = self._text(right[:width])
+            old_after, new = self._splits(after), self._splits(before + after)
+            if width < len(right):
+                # Near the window's end the whole text may be split otherwise.
+                sure = len(after) - self.longest_special
+                old_after = [e for e in old_after[:-2] if e < sure]
+                new = [e for e in new[:-2] if e < cut + sure]
+            shared = {cut, *(cut + e for e in old_after)}
+            end = next((e for e in new if e in shared), None)
+            if end is not None or width >= len(right):
+                break
+            width *= 2
+        end = cut + len(after) if end is None else end
+        start = 0
+        for old, e in zip(old_before, new):
+            if old != e:
+                break
+            start = e
+        kept = len(left) - self._count(reversed(left), before[start:])
+        taken = self._count(right, after[: end - cut])
+        parts = [start, *(e for e in new if start < e <= end)]
+        if len(parts) == 2 and old_before[-2:-1] in ([], [start]) and min(old_after, default=end - cut) >= end - cut:
+            return left[:kept] + self._join_unsplit(left[kept:], right[:taken]) + right[taken:]
+        text = before + after
+        return left[:kept] + [i for a, b in itertools.pairwise(parts) for i in self._part(text[a:b])] + right[taken:]
+
+    def _join_unsplit(self, left: list[int], right: list[int]) -> list[int]:
+        """The ids of a part that the tokenizer doesn't split, from those of its two halves.
 
         A window around the join is encoded again and grows until it begins with the left
         side's token there and ends with the right side's. Merges are then settled: every
@@ -130,22 +188,12 @@ class ByteEncoder:
                 return left[:-width] + window + right[width:]
             width *= 2
 
-    def join_all(self, leaves: list[tuple[list[int], bool]]) -> list[int]:
-        """Put together (ids, continues) of a text's leaves, given in order.
-
-        The leaves of each unsplit part are joined as a tree of pairs.
-        """
-        parts: list[list[list[int]]] = []
-        for ids, continues in leaves:
-            if continues:
-                parts[-1].append(ids)
-            else:
-                parts.append([ids])
-        for part in parts:
-            while len(part) > 1:
-                odd = part[len(part) // 2 * 2 :]
-                part[:] = [self.join(a, b) for a, b in zip(part[::2], part[1::2])] + odd
-        return [i for part in parts for i in part[0]]
+    def join_all(self, leaves: list[list[int]]) -> list[int]:
+        """The ids of a text from those of its leaves in order, joined as a tree of pairs."""
+        while len(leaves) > 1:
+            odd = leaves[len(leaves) // 2 * 2 :]
+            leaves = [self.join(a, b) for a, b in zip(leaves[::2], leaves[1::2])] + odd
+        return leaves[0] if leaves else []
 
 
 class WordEncoder:

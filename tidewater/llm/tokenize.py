@@ -1,8 +1,8 @@
 """Encoding documents to token ids and back with a byte-level BPE tokenizer file.
 
-Ordinary texts are encoded whole, each in its task. Long ones are cut into leaves that
-different executors encode in parallel; the ids are then joined pairwise, and where a
-leaf ended inside unsplit text, a growing window around the join is encoded again.
+Ordinary texts are encoded whole, each in its task. Long ones are cut anywhere into leaves
+that different executors encode in parallel. The ids are then joined pairwise: around each
+join a growing window is encoded again until it agrees with both sides.
 """
 
 from __future__ import annotations
@@ -55,31 +55,21 @@ def encode_texts(
 def _in_leaves(docs: DataFrame, tokenizer_json: str, text_column: str, returned: list[str], size: int) -> DataFrame:
     def cut():
         encoder = byte_encoder(tokenizer_json)
-        names = ("leaf", "unsplit", "continues")
-        return lambda texts: {"leaves": [[dict(zip(names, x)) for x in encoder.leaves(t, size)] for t in texts.to_pylist()]}
+        return lambda texts: {"leaves": [encoder.leaves(t, size) for t in texts.to_pylist()]}
 
     def encode():
         encoder = byte_encoder(tokenizer_json)
-
-        def run(leaves: pa.Array) -> dict:
-            # The flag before the text tells how its leaf is encoded.
-            return {"ids": [np.array(encoder.encode_leaf(x[1:], x[0] == "1"), dtype=np.int32) for x in leaves.to_pylist()]}
-
-        return run
+        return lambda leaves: {"ids": [np.array(encoder.encode(x), dtype=np.int32) for x in leaves.to_pylist()]}
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("at")
-        parts = [(ids.tolist(), continues) for ids, continues in zip(rows["ids"], rows["continues"])]
-        return pd.DataFrame({"_row": [rows["_row"].iloc[0]], "token_ids": [byte_encoder(tokenizer_json).join_all(parts)]})
+        leaves = [ids.tolist() for ids in rows.sort_values("at")["ids"]]
+        return pd.DataFrame({"_row": [rows["_row"].iloc[0]], "token_ids": [byte_encoder(tokenizer_json).join_all(leaves)]})
 
     # Rows get a key of their own, saved so that a repeated task can't change it.
-    cut_docs = with_text_columns(docs, text_column, "leaves array<struct<leaf string, unsplit boolean, continues boolean>>", cut, returned)
+    cut_docs = with_text_columns(docs, text_column, "leaves array<string>", cut, returned)
     cut_docs = saved(cut_docs.withColumn("_row", F.expr("uuid()")), "long-texts")
-    leaves = cut_docs.select("_row", F.posexplode("leaves").alias("at", "x")).select(
-        "_row", "at", "x.continues", F.concat(F.col("x.unsplit").cast("int").cast("string"), "x.leaf").alias("leaf")
-    )
-    leaves = leaves.repartition("_row", "at")
-    encoded = with_text_columns(leaves, "leaf", "ids array<int>", encode, ["_row", "at", "continues"])
+    leaves = cut_docs.select("_row", F.posexplode("leaves").alias("at", "leaf")).repartition("_row", "at")
+    encoded = with_text_columns(leaves, "leaf", "ids array<int>", encode, ["_row", "at"])
     joined = encoded.groupBy("_row").applyInPandas(join, "_row string, token_ids array<int>")
     return cut_docs.select("_row", *returned).join(joined, "_row").drop("_row")
 
