@@ -77,8 +77,8 @@ def count_pieces(docs: DataFrame, pieces: set[str], text_column: str = "text", r
     """Add ``n_words`` and ``n_tokens`` to the ``returned`` columns (all by default).
 
     Words are what ASCII white space separates, and start with the vocabulary's mark for a
-    word's beginning. NULL and empty texts have neither. Columns of ``docs`` with these
-    names are replaced.
+    word's beginning. NULL and empty texts have neither, and repeated rows are counted each.
+    Columns of ``docs`` with these names are replaced. An empty table gives an empty result.
     """
 
     def compute():

@@ -126,6 +126,7 @@ def judge_quality(
     repeated three-word windows, fails the base rules and isn't kept; others are kept if
     their quality reaches the threshold. So NULL and empty texts aren't kept. Repeated rows
     get the same verdict, and columns of ``docs`` with the added names are replaced.
+    An empty table gives an empty result.
     """
     added = ("quality", "base_failed", "kept", "_votes")
     returned = [c for c in (returned or docs.columns) if c.lower() not in added]

@@ -36,7 +36,7 @@ def encode_texts(
     The ids are those of the tokenizers library without added special tokens. NULL and
     empty texts have no ids. Texts over ``leaf_chars`` characters are encoded in parallel
     leaves of that size. Repeated rows are encoded each; a ``token_ids`` column of
-    ``docs`` is replaced.
+    ``docs`` is replaced. An empty table gives an empty result.
     """
     returned = [c for c in (returned or docs.columns) if c.lower() != "token_ids"]
     docs = docs.select(*dict.fromkeys([*returned, text_column]))

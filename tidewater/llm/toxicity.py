@@ -306,7 +306,7 @@ def score_toxicity(
     """Add ``score`` (0 to 1, higher is more likely toxic) and ``predicted`` (1 from the threshold on).
 
     NULL and empty texts get the score of a text without words. Columns of ``docs`` with
-    these names are replaced, and repeated rows score alike.
+    these names are replaced, and repeated rows score alike. An empty table gives an empty result.
     """
     returned = [c for c in (returned or docs.columns) if c.lower() not in ("score", "predicted", "_features")]
     found = _features(docs, model.terms, text_column, returned)

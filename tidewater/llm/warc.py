@@ -44,6 +44,7 @@ def write_archives(
     largest id holds the payload and the others are revisit records that refer to it.
     NULL payloads are empty, NULL URLs are named after the record, and white space in URLs
     is escaped. Rows that repeat an id and payload are written each, all as the holder.
+    An empty table has no records.
     """
     rows = pages.select(
         F.col(id_column).alias("id"),
