@@ -85,7 +85,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's documents; each one's result is written and read again."""
+    """Apply all stages to the folder's documents; each one's result is written and read again.
+
+    An empty table stays empty through all stages.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         docs = tables.saved(stage(spark, docs, folder), name.replace(" ", "-"))
