@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,3 +82,12 @@ def test_audits_add_new_files_to_the_kept_digests(spark, tmp_path):
     found = {tuple(r) for r in jobs.audit_exports(spark, str(tmp_path), table).collect()}
     assert found == {("a", 3, 2, 1, 2), ("b", 2, 2, 0, 1), (None, 5, 4, 1, 1)}
     assert latest_snapshot(spark, table) == 1
+
+
+@pytest.mark.parametrize("stream", [3])
+def test_waiting_files_are_taken_together(spark, tmp_path, stream):
+    landing, checkpoint = f"{tmp_path}/landing", f"{tmp_path}/checkpoint"
+    for day in (1, 2, 3):
+        results(spark, [(day, "7.0", day)]).write.mode("append").parquet(landing)
+    assert STREAMS[stream](spark, landing, f"{tmp_path}/out", checkpoint).count() == 3
+    assert len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()]) == 1

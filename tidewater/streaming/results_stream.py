@@ -1,9 +1,9 @@
 """Structured Streaming versions of the ingestion jobs over arriving result files.
 
 Result files land in a folder as they are loaded; the stream reads them in arrival
-order (``maxFilesPerTrigger`` files per micro-batch). Every job keeps its progress and
-state in a checkpoint folder, so it can be stopped at any point and restarted without
-losing or repeating rows:
+order, as many per micro-batch as ``BATCH_BYTES`` holds, since each batch costs seconds
+however little it reads. Every job keeps its progress and state in a checkpoint folder,
+so it can be stopped at any point and restarted without losing or repeating rows:
 
 - the file sink's commit log makes appended output exactly-once;
 - ``foreachBatch`` sinks overwrite their own ``batch_id`` partition, so a replayed
@@ -31,6 +31,8 @@ from tidewater.sources.tables import (DATE, EVENT, EXPORT, LOADED, NAME, RAW_UNI
                                       SITE, UNIT)
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: How much of the waiting files one micro-batch takes, unless a number of files is given.
+BATCH_BYTES = 512 << 20
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -39,10 +41,10 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def results_stream(spark: SparkSession, landing: str, schema: T.StructType = RESULTS_SCHEMA,
-                   files_per_batch: int = 1) -> DataFrame:
+                   files_per_batch: int | None = None) -> DataFrame:
     """The result files under ``landing`` as a stream, oldest file first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(landing))
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    return spark.readStream.schema(schema).options(latestFirst="false", **limit).parquet(landing)
 
 
 def _written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -123,7 +125,7 @@ def daily_site_counts_stream(spark: SparkSession, landing: str, out: str, checkp
 
 
 def clean_samples_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """The clean samples of all results received so far, corrected as late rows arrive.
 
     The state holds each sample's first value per measure with its place in the order, so a
