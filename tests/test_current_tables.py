@@ -84,7 +84,7 @@ def test_audits_add_new_files_to_the_kept_digests(spark, tmp_path):
     assert latest_snapshot(spark, table) == 1
 
 
-@pytest.mark.parametrize("stream", [0, 2, 3])
+@pytest.mark.parametrize("stream", [0, 1, 2, 3])
 def test_waiting_files_are_taken_together(spark, tmp_path, stream):
     landing, checkpoint = f"{tmp_path}/landing", f"{tmp_path}/checkpoint"
     for day in (1, 2, 3):

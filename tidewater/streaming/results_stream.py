@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.values import row_digest
+from tidewater.operators.audit import latest_versions, merge_latest
 from tidewater.operators.clean import rename_columns
 from tidewater.plans.samples import keep_plausible, unbounded_samples
 from tidewater.session import input_files
@@ -89,24 +90,25 @@ def consolidate_stream(spark: SparkSession, landing: str, out: str, checkpoint:
 
 
 def latest_versions_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Keep each result's latest loaded version; each batch upserts by ResultIdentifier.
 
-    The state holds the current version per identifier; a row replaces it only if its
-    load time is greater, so a late older version never overwrites a newer one. Each
-    batch writes the identifiers it changed; the current table is the last write per id.
+    Each batch writes the latest version of the identifiers it holds. The current table is kept
+    beside those, and a row replaces the stored one only if its load time is greater, so a late
+    older version never overwrites a newer one. No state is held between batches.
     """
-    use_rocksdb_state(spark)
-    rows = rename_columns(results_stream(spark, landing, files_per_batch=files_per_batch), {RAW_UNIT: UNIT})
-    cols = [c for c in rows.columns if c not in (RESULT_ID, LOADED, EXPORT)]
-    latest = rows.groupBy(RESULT_ID).agg(F.max(F.struct(LOADED, *cols)).alias("_v"))
-    changed = latest.select(RESULT_ID, *[F.col(f"_v.{c}").alias(c) for c in (LOADED, *cols)])
-    query = (changed.writeStream.outputMode("update").foreachBatch(_write_batch_partition(out))
+    rows = rename_columns(results_stream(spark, landing, files_per_batch=files_per_batch), {RAW_UNIT: UNIT}).drop(EXPORT)
+    write = _write_batch_partition(out)
+    query = (rows.writeStream.foreachBatch(lambda batch, batch_id: write(latest_versions(batch, drop=()), batch_id))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(query)
-    order = [c for c in RESULTS_SCHEMA.fieldNames() if c != EXPORT]
-    order = [UNIT if c == RAW_UNIT else c for c in order]
-    return read_latest(spark, out, [RESULT_ID], changed.select(*order).schema)
+
+    def read(files: Sequence[str]) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(*files) if files else spark.createDataFrame([], rows.schema)
+
+    current = keep_current(spark, f"{out.rstrip('/')}-current", input_files(spark, out), read,
+                           lambda log: latest_versions(log, drop=()), merge_latest)
+    return current.select(*rows.columns)
 
 
 def daily_site_counts_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
