@@ -217,3 +217,9 @@ def test_snapshots_take_the_latest_complete_one(spark):
     # A snapshot stopped before its commit marker is not current.
     os.makedirs(os.path.join(root, "snapshot=00000009"))
     assert sorted(r[0] for r in read_current(spark, root).collect()) == [2, 3]
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark, tmp_path):
+    write_csv(spark.range(250_000).coalesce(1), f"{tmp_path}/csv")
+    files = [name for name in os.listdir(f"{tmp_path}/csv") if name.endswith(".csv")]
+    assert len(files) == 3 and read_csv(spark, f"{tmp_path}/csv", spark.range(0).schema).distinct().count() == 250_000

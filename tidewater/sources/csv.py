@@ -24,6 +24,7 @@ CSV_OPTIONS = {
     # Timestamps keep microseconds and their offset, so they read back to the same instant.
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+FILE_ROWS = 100_000
 
 
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = None,
@@ -39,8 +40,11 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructTyp
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as headed CSV part files (one per partition), without a row index."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` as headed CSV part files of at most ``FILE_ROWS`` rows, without a row index.
+
+    A file whose fields may hold line breaks is read back by one task, so no file may grow with the table.
+    """
+    df.write.mode(mode).options(**CSV_OPTIONS, maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
 def with_report_index(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
