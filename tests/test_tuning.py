@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
@@ -44,3 +45,10 @@ def test_rounds_are_tuned_as_by_fitting_each(spark, train):
     estimator = R.boosted("pH")
     each = cross_validate(train, estimator, param_grid(estimator, grid), "pH")
     assert_same(tune_boosting_rounds(train, estimator, *grid.values(), "pH"), cv_results(spark, each, list(grid)).collect())
+
+
+def test_minimums_that_the_smallest_leaf_meets_share_one_fit(train, monkeypatch):
+    fits, fit = [], DecisionTreeRegressor.fit
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", lambda self, *args: fits.append(self) or fit(self, *args))
+    grid = tune_tree_depths(train, R.tree("pH"), [1, 2], [1, 2, 3, 4], "pH").collect()
+    assert len(fits) == 3 and len({r["rmse"] for r in grid}) == 2

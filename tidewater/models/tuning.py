@@ -88,20 +88,34 @@ def _mean_over_folds(train: DataFrame, settings: Sequence[int], errors: Callable
 
 def tune_tree_depths(train: DataFrame, estimator, max_depths: Sequence[int], min_instances: Sequence[int], label: str,
                      fold_col: str = "fold", folds: int = 3, parallelism: int | None = None) -> DataFrame:
-    """Cross-validate trees over maxDepth by minInstancesPerNode with one fit per fold and minimum.
+    """Cross-validate trees over maxDepth by minInstancesPerNode, each fitted tree scored at every depth.
 
-    Each fitted tree is scored at every depth. One row per grid point, the minimum varying fastest.
+    A minimum only rules out splits with fewer rows on a side. A tree whose leaves all hold more
+    rows than that is therefore the tree of every minimum up to its smallest leaf, and is fitted
+    once for them. One row per grid point, the minimum varying fastest.
     """
     deepest = max(max_depths)
 
-    def errors(minimum: int, fitted: DataFrame, held_out: DataFrame) -> list[float]:
-        model = estimator.copy({estimator.maxDepth: deepest, estimator.minInstancesPerNode: minimum}).fit(fitted)
-        scored = held_out.select(F.col(label).cast("double").alias("y"), predictions_by_depth(model, deepest).alias("p"))
-        return list(scored.agg(*[F.sqrt(F.avg((F.get("p", F.lit(d)) - F.col("y")) ** 2)).alias(f"d{d}") for d in max_depths]).first())
-
-    found = _mean_over_folds(train, min_instances, errors, fold_col, folds, parallelism)
-    rows = [(found[m][i], d, m) for i, d in enumerate(max_depths) for m in min_instances]
-    return _results(train.sparkSession, rows, ("maxDepth", "minInstancesPerNode"))
+    def errors(_: int, fitted: DataFrame, held_out: DataFrame) -> list[float]:
+        found, smallest, scores = {}, 0, []
+        for minimum in sorted(set(min_instances)):
+            if minimum > smallest:
+                model = estimator.copy({estimator.maxDepth: deepest, estimator.minInstancesPerNode: minimum}).fit(fitted)
+                smallest = smallest_leaf(model, fitted)
+                scored = held_out.select(F.col(label).cast("double").alias("y"), predictions_by_depth(model, deepest).alias("p"))
+                scores = list(scored.agg(*[F.sqrt(F.avg((F.get("p", F.lit(d)) - F.col("y")) ** 2)).alias(f"d{d}") for d in max_depths]).first())
+            found[minimum] = scores
+        return [found[m][i] for i in range(len(max_depths)) for m in min_instances]
+
+    means = _mean_over_folds(train, [0], errors, fold_col, folds, parallelism)[0]
+    points = [(d, m) for d in max_depths for m in min_instances]
+    return _results(train.sparkSession, [(rmse, *point) for rmse, point in zip(means, points)], ("maxDepth", "minInstancesPerNode"))
+
+
+def smallest_leaf(model: DecisionTreeRegressionModel, fitted: DataFrame) -> int:
+    """How many of the rows that the tree was fitted on its smallest leaf holds."""
+    leaves = model.copy().setLeafCol("_leaf").transform(fitted).groupBy("_leaf").agg(F.count(F.lit(1)).alias("n"))
+    return leaves.agg(F.min("n")).first()[0]
 
 
 def tune_boosting_rounds(train: DataFrame, estimator, max_depths: Sequence[int], rounds: Sequence[int], label: str,
