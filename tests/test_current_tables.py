@@ -89,5 +89,7 @@ def test_waiting_files_are_taken_together(spark, tmp_path, stream):
     landing, checkpoint = f"{tmp_path}/landing", f"{tmp_path}/checkpoint"
     for day in (1, 2, 3):
         results(spark, [(day, "7.0", day)]).write.mode("append").parquet(landing)
-    assert STREAMS[stream](spark, landing, f"{tmp_path}/out", checkpoint).count() == 3
+    # A sample that reports only its pH isn't a clean one.
+    expected = 0 if STREAMS[stream] is S.clean_samples_stream else 3
+    assert STREAMS[stream](spark, landing, f"{tmp_path}/out", checkpoint).count() == expected
     assert len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()]) == 1
