@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from tidewater.operators.geo import nearest_places
+from tidewater.operators.harmonise import harmonise
 from tidewater.plans import jobs
+from tidewater.plans import presets as P
 
 
 def km(a, b):
@@ -52,3 +55,13 @@ def test_every_site_is_predicted_by_models_that_have_not_seen_it(spark, sf001):
     for r in found:
         assert (r["samples"], r["sites"]) == (samples, sites)
         assert math.isclose(r["RMSE"] ** 2, (1 - r["R2"]) * spread, rel_tol=1e-9)
+
+
+def test_unit_conversion_is_small_enough_for_the_jvm_to_compile(spark, capsys):
+    rows = [(" PH\t", "std units", "Mild"), ("Temperature, water", "Deg F", " 50 "), ("Oxygen", None, "1"), ("other", "mg/l", "1")]
+    found = harmonise(spark.createDataFrame(rows, "n string, u string, v string"), "n", "u", "v", P.CONVERSIONS, {"pH": P.PH_WORDS})
+    assert sorted(r[3:] for r in found.collect()) == [("Oxygen", None, "bad_unit"), ("Temperature, water", 10.0, None), ("pH", 3.0, None)]
+    found.explain("codegen")
+    # The JVM only interprets methods of more than 8000 bytes.
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

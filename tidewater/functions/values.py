@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 INFINITY = float("inf")
+WHITE_SPACE = " \t\n\v\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,7 +25,7 @@ def _col(c: Column | str) -> Column:
 
 def trimmed(c: Column | str) -> Column:
     """The text with leading and trailing white space removed (tabs and newlines too)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_decimal_text(c: Column | str) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.values import parse_number, recode, trimmed
+from tidewater.functions.values import parse_number, trimmed
 
 
 def _plain(text: Column | str) -> Column:
@@ -24,18 +24,26 @@ def harmonise(df: DataFrame, name_col: str, unit_col: str, value_col: str,
     are left out. ``words`` lists, per measure, texts that stand for numbers. ``reason``
     says why a result has no value: ``bad_unit``, ``no_value`` or ``unreadable``.
     """
-    measure, value, known = F.lit(None).cast("string"), F.lit(None).cast("double"), F.lit(False)
+    # Texts are cleaned once per row, not in every branch: the branches then make a small method that the JVM compiles.
+    measure = F.lit(None).cast("string")
+    for name in units:
+        measure = F.when(F.col("_name") == name.lower(), F.lit(name)).otherwise(measure)
+    found = df.withColumn("_name", _plain(name_col)).filter(F.col("_name").isin([name.lower() for name in units]))
+    found = found.withColumn("measure", measure)
+    number = parse_number(value_col, "double")
+    for name, numbers in words.items():
+        for word, meant in numbers.items():
+            stands = (F.col("measure") == name) & (F.col(value_col) == word)
+            number = F.when(stands, F.lit(meant).cast("double")).otherwise(number)
+    found = found.withColumns({"_unit": _plain(unit_col), "_number": number})
+    value, known = F.lit(None).cast("double"), F.lit(False)
     for name, conversions in units.items():
-        mine = _plain(name_col) == name.lower()
-        measure = F.when(mine, F.lit(name)).otherwise(measure)
-        number = recode(value_col, words[name], "double") if name in words else parse_number(value_col, "double")
         for unit, convert in conversions.items():
-            fits = mine & F.coalesce(_plain(unit_col) == unit.lower(), F.lit(False))
-            value, known = F.when(fits, convert(number)).otherwise(value), known | fits
+            fits = (F.col("measure") == name) & F.coalesce(F.col("_unit") == unit.lower(), F.lit(False))
+            value, known = F.when(fits, convert(F.col("_number"))).otherwise(value), known | fits
     reason = (
         F.when(~known, "bad_unit")
         .when(F.col(value_col).isNull(), "no_value")
         .when(F.col("value").isNull(), "unreadable")
     )
-    found = df.withColumn("measure", measure).filter(F.col("measure").isNotNull())
-    return found.withColumn("value", value).withColumn("reason", reason)
+    return found.withColumn("value", value).withColumn("reason", reason).drop("_name", "_unit", "_number")

@@ -98,5 +98,5 @@ def current_readings(results: DataFrame) -> DataFrame:
     row = F.struct(DATE, SITE, NAME, RAW_UNIT, VALUE)
     latest = results.groupBy(RESULT_ID).agg(F.max_by(row, F.struct(LOADED, EXPORT)).alias("_row")).select(RESULT_ID, "_row.*")
     found = harmonise(latest, NAME, RAW_UNIT, VALUE, P.CONVERSIONS, {"pH": P.PH_WORDS})
-    known = found.filter(F.col("value").isNotNull() & F.col(DATE).isNotNull() & F.col(SITE).isNotNull())
-    return with_known_size(known.select(RESULT_ID, DATE, SITE, "measure", "value"))
+    # Values are checked when they are read again: a filter before would convert each of them twice.
+    return with_known_size(require(found, [DATE, SITE]).select(RESULT_ID, DATE, SITE, "measure", "value")).filter(F.col("value").isNotNull())
