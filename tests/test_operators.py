@@ -168,6 +168,22 @@ def test_exact_quantiles_split_a_group_that_holds_most_rows(spark):
     assert by_value and all(re.search(r"\], \[g#\d+, _part#\d+\], \[v#", line) for line in by_value)
 
 
+def test_exact_quantiles_of_many_small_groups_need_no_shuffled_join(spark):
+    df = spark.range(3000).selectExpr("id % 900 AS g", "cast(pmod(hash(id), 50) AS double) AS v")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = exact_quantiles(sorted_counts(df, ["g"], "v"), ["g"], "v", {"q2": 0.5}, size="n")
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        got = {r["g"]: (r["q2"], r["n"]) for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    values = {}
+    for r in df.collect():
+        values.setdefault(r["g"], []).append(r["v"])
+    assert got == {g: (sorted(v)[math.ceil(len(v) / 2) - 1], len(v)) for g, v in values.items()}
+
+
 def test_row_digest_tells_nulls_and_microseconds_apart(spark):
     time = dt.datetime(2022, 1, 1, 0, 0, 0, 1)
     rows = [("a", None, time), ("a", "", time), (None, "a", time), ("a", None, time + dt.timedelta(microseconds=1)), ("a", None, time)]

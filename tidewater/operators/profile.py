@@ -42,32 +42,36 @@ def sorted_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     return with_known_size(counts.repartitionByRange(*by, value).withColumn("_part", F.spark_partition_id()))
 
 
-def exact_quantiles(counts: DataFrame, by: Sequence[str], value: str, probabilities: Mapping[str, float]) -> DataFrame:
-    """Per group: for each p, the smallest value v with at least p of the values <= v.
+def exact_quantiles(counts: DataFrame, by: Sequence[str], value: str, probabilities: Mapping[str, float],
+                    size: str | None = None) -> DataFrame:
+    """Per group: for each p, the smallest value v with at least p of the values <= v, and their number as ``size``.
 
-    ``counts`` comes from ``sorted_counts``; NULL values are ignored. The sizes of a group's
-    parts tell which of them hold the wanted values, and only those are ranked, each by itself.
+    ``counts`` comes from ``sorted_counts``; NULL values are ignored. Each part of a group is ranked by itself.
     """
     known = counts.filter(F.col(value).isNotNull())
-    sizes = known.groupBy(*by, "_part").agg(F.sum("_c").alias("_size"))
-    # A group has a row for each of its parts here.
+    # Parts are cut from sorted rows, so only the first and the last group of a part can go on in another one.
+    group = F.struct(*by)
+    ends = known.groupBy("_part").agg(F.array(F.min(group), F.max(group)).alias("_ends"))
+    ends = ends.select(F.explode("_ends").alias("_group")).distinct().select("_group.*")
+    sizes = null_safe_join(known, F.broadcast(ends), by, "inner").groupBy(*by, "_part").agg(F.sum("_c").alias("_size"))
     parts = Window.partitionBy(*by).orderBy("_part")
-    starts = sizes.withColumns({
-        "_n": F.sum("_size").over(Window.partitionBy(*by)),
-        "_before": F.sum("_size").over(parts.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_size"),
-    })
-    targets = {name: F.ceil(F.col("_n") * F.lit(p)) for name, p in probabilities.items()}
-    wanted = F.lit(False)
-    for target in targets.values():
-        wanted = wanted | ((target > F.col("_before")) & (target <= F.col("_before") + F.col("_size")))
-    inside = null_safe_join(known, starts.filter(wanted), [*by, "_part"], "inner")
-    running = Window.partitionBy(*by, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn("_cum", F.col("_before") + F.sum("_c").over(running))
-    aggs = []
-    for name, target in targets.items():
+    starts = sizes.select(
+        *by, "_part", F.sum("_size").over(Window.partitionBy(*by)).alias("_all"),
+        (F.sum("_size").over(parts.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_size")).alias("_before"))
+    part = Window.partitionBy(*by, "_part")
+    running = part.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = null_safe_join(known, F.broadcast(starts), [*by, "_part"]).select(
+        *by, value, "_c", F.coalesce("_all", F.sum("_c").over(part)).alias("_n"),
+        (F.coalesce("_before", F.lit(0)) + F.sum("_c").over(running)).alias("_cum"))
+    aggs, wanted = [], F.lit(False)
+    for name, p in probabilities.items():
+        target = F.ceil(F.col("_n") * F.lit(p))
         hit = (F.col("_cum") >= target) & (F.col("_cum") - F.col("_c") < target)
         aggs.append(F.min(F.when(hit, F.col(value))).alias(name))
-    return ranked.groupBy(*by).agg(*aggs)
+        wanted = wanted | hit
+    if size:
+        aggs.append(F.max("_n").alias(size))
+    return ranked.filter(wanted).groupBy(*by).agg(*aggs)
 
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}

@@ -25,7 +25,7 @@ NORMAL_SPREAD = 1.4826
 def medians(df: DataFrame, by: Sequence[str], value: str, out: str) -> DataFrame:
     """Per group the median of ``value`` as ``out``, and the number of values as ``n``."""
     counts = sorted_counts(df.select(*by, value), by, value)
-    return exact_quantiles(counts, by, value, {out: 0.5}).join(counts.groupBy(*by).agg(F.sum("_c").alias("n")), list(by))
+    return exact_quantiles(counts, by, value, {out: 0.5}, size="n")
 
 
 def unusual_readings(readings: DataFrame, least: int = 10, limit: float = 3.0) -> DataFrame:
