@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidewater.plans import jobs
 from tidewater.plans import methods as M
 from tidewater.plans import presets as P
+from tidewater.plans import samples
 from tidewater.plans.samples import unbounded_samples
 from tidewater.session import job_folder
 from tidewater.sources.snapshots import read_current
@@ -31,6 +32,19 @@ def test_compare_methods_laws(spark, sf001):
     assert all(r["R2"] > 0.0 for r in rows if r["Method"] == 2)
 
 
+def test_compare_methods_pivots_the_results_once(spark, sf001, monkeypatch):
+    pivots, pivot = [], samples.pivot_first
+    monkeypatch.setattr(samples, "pivot_first", lambda *args, **named: pivots.append(1) or pivot(*args, **named))
+
+    def count(spark, table, split_of, method):
+        return table.selectExpr(f"{method} AS Method", "'' AS Model", "1 AS samples", "0 AS RMSE", "0 AS R2"), None
+
+    monkeypatch.setattr(M, "compare", count)
+    found = {r["Method"]: r["count"] for r in jobs.compare_methods(spark, sf001).groupBy("Method").count().collect()}
+    assert found == {1: jobs.impute_global_mean(spark, sf001).count(), 2: jobs.clean_samples(spark, sf001).count()}
+    assert len(pivots) == 3  # One for the comparison, and one for each count.
+
+
 def test_tree_predictions_are_leaf_means_of_training_rows(spark, sf001):
     pred = jobs.fit_decision_tree(spark, sf001)
     assert pred.select(F.countDistinct("predicted_pH")).first()[0] <= 32

@@ -25,7 +25,7 @@ from tidewater.operators.metrics import regression_metrics
 from tidewater.operators.scale import standardize_by, standardize_per_group
 from tidewater.operators.split import assign_folds, assign_split
 from tidewater.plans import presets as P
-from tidewater.plans.samples import prepare_samples
+from tidewater.plans.samples import keep_plausible, prepare_samples, read_samples
 from tidewater.sources.csv import read_report, write_report
 from tidewater.session import path_exists
 from tidewater.sources.snapshots import read_current, write_next
@@ -68,15 +68,19 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def split_model_samples(spark: SparkSession, results: DataFrame, site_lookups: DataFrame | None,
-                        geocode_lookups: DataFrame | None, preset: P.Preset, folder: str) -> DataFrame:
+                        geocode_lookups: DataFrame | None, preset: P.Preset, folder: str,
+                        pivoted: DataFrame | None = None) -> DataFrame:
     """The preset's clean samples with State and split, written under ``folder``.
 
+    ``pivoted`` are the results' pivoted samples, if they are at hand: they are the same for every preset.
+
     The clean samples are written first: they are read again to find the distinct
     sites, to join the States back, and by every statistic of the imputation and the
     scaling, and re-running the pivot over the raw results for each would cost a full
     shuffle of the results every time.
     """
-    samples = materialize(spark, prepare_samples(results, preset), f"{folder}/clean_samples")
+    clean = prepare_samples(results, preset) if pivoted is None else keep_plausible(read_samples(pivoted, preset), preset)
+    samples = materialize(spark, clean, f"{folder}/clean_samples")
     if preset.imputation == "state":
         samples = state_samples(samples, site_lookups, geocode_lookups)
     else:
