@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater import session
 from tidewater.plans import jobs
 from tidewater.plans.samples import quarantine_reason
 from tidewater.sources.snapshots import latest_snapshot
@@ -93,3 +94,21 @@ def test_waiting_files_are_taken_together(spark, tmp_path, stream):
     expected = 0 if STREAMS[stream] is S.clean_samples_stream else 3
     assert STREAMS[stream](spark, landing, f"{tmp_path}/out", checkpoint).count() == expected
     assert len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()]) == 1
+
+
+@pytest.mark.parametrize("job", [jobs.deduplicate_results])
+def test_more_results_are_read_by_more_tasks_not_by_larger_ones(spark, tmp_path, monkeypatch, job):
+    files = 3 * spark.sparkContext.defaultParallelism
+    rows = results(spark, [(i, "7.0", 5) for i in range(files)])
+    rows.repartitionByRange(files, "ResultIdentifier").write.parquet(f"{tmp_path}/wq_results.parquet")
+    monkeypatch.setattr(session, "TASK_BYTES", 1000)
+    before = {key: spark.conf.get(key, None) for key in ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions")}
+    spark.sparkContext.setJobGroup(job.__name__, "counting the tasks that read")
+    try:
+        assert job(spark, str(tmp_path)).count() == files
+        tracker = spark.sparkContext.statusTracker()
+        stages = [stage for i in tracker.getJobIdsForGroup(job.__name__) for stage in tracker.getJobInfo(i).stageIds]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert max(found.numTasks for found in map(tracker.getStageInfo, stages) if found) >= files
+    assert before == {key: spark.conf.get(key, None) for key in before}

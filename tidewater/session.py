@@ -6,9 +6,14 @@ import hashlib
 import os
 import re
 import tempfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+#: Bytes of input files whose rows one task may hold: some 400,000 results, which take about 150 MB.
+TASK_BYTES = 8 * 2**20
+
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     """The folder named by ``spark.checkpoint.dir``, or else the one set in code.
@@ -56,6 +61,28 @@ def input_files(spark: SparkSession, path: str) -> dict[str, str]:
     return found
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, files: Mapping[str, str]) -> Iterator[None]:
+    """Tables written inside are made by tasks that each take a bounded part of the input ``files``.
+
+    Spark's own parts grow with the input (to 128 MB), and so does the memory of tasks that group or
+    sort their rows. Here their number grows instead. A session that asks for more tasks gets them.
+    """
+    count = sum(int(state.split()[0]) for state in files.values()) // TASK_BYTES + 1
+    reading, shuffling = "spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"
+    before = {key: spark.conf.get(key, None) for key in (reading, shuffling)}
+    try:
+        spark.conf.set(reading, max(count, int(before[reading] or spark.sparkContext.defaultParallelism)))
+        spark.conf.set(shuffling, max(count, int(spark.conf.get(shuffling))))
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def folder_key(path: str) -> str:
     """A short name for a folder, the same one whatever it holds."""
     return hashlib.sha1((path if "://" in path else os.path.abspath(path)).encode()).hexdigest()[:12]
