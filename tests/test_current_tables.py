@@ -96,7 +96,7 @@ def test_waiting_files_are_taken_together(spark, tmp_path, stream):
     assert len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()]) == 1
 
 
-@pytest.mark.parametrize("job", [jobs.deduplicate_results])
+@pytest.mark.parametrize("job", [jobs.deduplicate_results, jobs.latest_result_versions])
 def test_more_results_are_read_by_more_tasks_not_by_larger_ones(spark, tmp_path, monkeypatch, job):
     files = 3 * spark.sparkContext.defaultParallelism
     rows = results(spark, [(i, "7.0", 5) for i in range(files)])
