@@ -45,6 +45,14 @@ def test_compare_methods_pivots_the_results_once(spark, sf001, monkeypatch):
     assert len(pivots) == 3  # One for the comparison, and one for each count.
 
 
+def test_missing_ph_is_predicted_from_one_pivot(spark, sf001, monkeypatch):
+    jobs.best_tree_params(spark, sf001)  # The model run has a pivot of its own.
+    pivots, pivot = [], samples.pivot_first
+    monkeypatch.setattr(samples, "pivot_first", lambda *args, **named: pivots.append(1) or pivot(*args, **named))
+    assert jobs.predict_missing_ph(spark, sf001).count() > 0
+    assert len(pivots) == 1
+
+
 def test_tree_predictions_are_leaf_means_of_training_rows(spark, sf001):
     pred = jobs.fit_decision_tree(spark, sf001)
     assert pred.select(F.countDistinct("predicted_pH")).first()[0] <= 32
